@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from surveyforge import state
 from surveyforge.plans import marts
 from surveyforge.plans.quality import labelled_validation_report as _labelled_report
+from surveyforge.plans.survey_load import LOAD_CTES_SQL
 from surveyforge.queries.survey import mapped_state, survey_state
 from surveyforge.session import broadcast_if_small, read_table, reliable_checkpoint
 
@@ -151,3 +152,135 @@ def approx_distinct_respondents(spark: SparkSession, tables_dir: str) -> DataFra
 def labelled_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integrity and value checks of the labelled survey file, one row per rule and column."""
     return _labelled_report(read_table(spark, tables_dir, "labelled_export"))
+
+
+# Reference SQL (DuckDB) for the marts over the raw tables, used by the tests. The
+# pivot columns are data-dependent, so these statements spell out the labels that
+# the bundled question mapping produces.
+_MAPPED_CTES = LOAD_CTES_SQL + """,
+macc AS (SELECT * FROM question_mapping WHERE run_ts NOT IN
+           (SELECT run_ts FROM question_mapping GROUP BY run_ts, Question HAVING count(*) > 1)),
+qinfo AS (SELECT Question AS question, arg_max({'c': Category, 'd': Description}, run_ts) AS m
+          FROM macc GROUP BY Question),
+qdesc AS (SELECT q.survey, q.questionid, q.question,
+                 CASE WHEN i.question IS NOT NULL THEN nullif(i.m.d, '') ELSE q.questiondescription END
+                   AS questiondescription
+          FROM questions_all q LEFT JOIN qinfo i ON i.question = q.question),
+qmapped AS (SELECT d.questionid, d.questiondescription, i.m.c AS category,
+                   coalesce(d.questiondescription, d.question) AS label
+            FROM qdesc d JOIN qinfo i ON i.question = d.question),
+enriched AS (
+  SELECT a.experienceid, a.questionid, a.contentid, a.answer, m.category, m.label, m.questiondescription,
+         CASE a.answer WHEN 'Strongly disagree' THEN 1 WHEN 'Disagree' THEN 2 WHEN 'Somewhat disagree' THEN 3
+           WHEN 'Neither agree nor disagree' THEN 4 WHEN 'Somewhat agree' THEN 5 WHEN 'Agree' THEN 6
+           WHEN 'Strongly agree' THEN 7 END AS score,
+         CASE WHEN contains(a.answer, 'NO TO') THEN 0 ELSE 1 END AS flag
+  FROM answers_all a JOIN qmapped m ON m.questionid = a.questionid
+),
+scored AS (SELECT * FROM enriched
+           WHERE category NOT IN ('RespondentData', 'SurveyData', 'Attributes', 'Emotions')),
+flags AS (SELECT * FROM enriched WHERE category IN ('Attributes', 'Emotions')),
+fact AS (
+  SELECT e.survey, e.contentid AS content_id, e.timestamp, e.experienceid,
+    (SELECT avg(score) FROM scored s WHERE s.experienceid = e.experienceid AND category = 'Ease of Use') AS ease_of_use,
+    (SELECT avg(score) FROM scored s WHERE s.experienceid = e.experienceid AND category = 'Enjoyment') AS enjoyment,
+    (SELECT avg(score) FROM scored s WHERE s.experienceid = e.experienceid AND category = 'Franchise Affinity')
+      AS franchise_affinity,
+    (SELECT avg(score) FROM scored s WHERE s.experienceid = e.experienceid AND category = 'Performance')
+      AS performance,
+    (SELECT avg(score) FROM scored s WHERE s.experienceid = e.experienceid AND category = 'Replayability')
+      AS replayability,
+    (SELECT avg(score) FROM scored s WHERE s.experienceid = e.experienceid AND category = 'Value') AS value,
+    (SELECT max(experienceid) FROM flags f WHERE f.experienceid = e.experienceid) AS experienceid_2,
+    (SELECT arg_max(flag, questionid) FROM flags f WHERE f.experienceid = e.experienceid AND label = 'Challenging')
+      AS challenging_bool,
+    (SELECT arg_max(flag, questionid) FROM flags f WHERE f.experienceid = e.experienceid AND label = 'Fast-paced')
+      AS fast_paced_bool,
+    (SELECT arg_max(flag, questionid) FROM flags f WHERE f.experienceid = e.experienceid AND label = 'Joyful')
+      AS joyful_bool,
+    (SELECT arg_max(flag, questionid) FROM flags f WHERE f.experienceid = e.experienceid AND label = 'Relaxing')
+      AS relaxing_bool,
+    (SELECT arg_max(flag, questionid) FROM flags f WHERE f.experienceid = e.experienceid AND label = 'Story-rich')
+      AS story_rich_bool,
+    (SELECT arg_max(flag, questionid) FROM flags f WHERE f.experienceid = e.experienceid AND label = 'Tense')
+      AS tense_bool
+  FROM experiences_all e
+),
+resp AS (SELECT * FROM enriched WHERE category = 'RespondentData'),
+dim AS (
+  SELECT experienceid AS id,
+         arg_max(answer, questionid) FILTER (WHERE label = 'Age Group') AS age_group,
+         arg_max(answer, questionid) FILTER (WHERE label = 'Device Type') AS device_type,
+         arg_max(answer, questionid) FILTER (WHERE label = 'Market Segment') AS market_segment,
+         arg_max(answer, questionid) FILTER (WHERE label = 'Region') AS region
+  FROM resp GROUP BY experienceid
+),
+means AS (
+  SELECT experienceid, contentid, category, avg(score) AS mean_score, count(score) AS scored
+  FROM scored WHERE category IS NOT NULL GROUP BY experienceid, contentid, category
+),
+title_scores AS (
+  SELECT contentid, category, count(*) AS experiences, avg(mean_score) AS mean_score
+  FROM means WHERE mean_score IS NOT NULL GROUP BY contentid, category
+)
+"""
+_M = "WITH " + _MAPPED_CTES
+FACT_EXPERIENCE_SQL = _M + "SELECT * FROM fact"
+DIM_RESPONDENTS_SQL = _M + "SELECT * FROM dim"
+CATEGORY_MEANS_LONG_SQL = _M + "SELECT experienceid, category, mean_score, scored FROM means"
+ANSWER_FLAGS_SQL = _M + "SELECT experienceid, questionid, answer, flag FROM flags"
+ORDERED_ANSWERS_SQL = _M + """
+SELECT experienceid, category, questiondescription, questionid, answer FROM enriched
+ORDER BY experienceid, category NULLS LAST, questiondescription NULLS LAST, questionid"""
+TITLE_CATEGORY_SCORES_SQL = _M + "SELECT contentid, category, experiences, mean_score FROM title_scores"
+TOP_TITLES_BY_CATEGORY_SQL = _M + """
+SELECT category, rank, contentid, content, mean_score, experiences FROM (
+  SELECT t.*, row_number() OVER (PARTITION BY category ORDER BY mean_score DESC, contentid) AS rank
+  FROM title_scores t WHERE experiences >= 30) r
+JOIN content_all USING (contentid) WHERE rank <= 10"""
+APPLY_QUESTION_MAPPING_SQL = _M + "SELECT survey, questionid, question, questiondescription FROM qdesc"
+DESCRIPTION_COLLISIONS_SQL = _M + """
+SELECT survey, questiondescription, list_sort(list(question)) AS questions, arg_max(question, questionid) AS winner
+FROM qdesc WHERE questiondescription IS NOT NULL GROUP BY survey, questiondescription HAVING count(*) > 1"""
+SEGMENT_ENJOYMENT_SQL = _M + """
+SELECT f.content_id AS contentid, d.market_segment, count(*) AS experiences, avg(f.enjoyment) AS mean_enjoyment
+FROM fact f LEFT JOIN dim d ON d.id = f.experienceid WHERE f.enjoyment IS NOT NULL GROUP BY ALL"""
+AGE_GROUP_SCORES_SQL = _M + """
+SELECT d.age_group, count(*) AS experiences, avg(f.enjoyment) AS mean_enjoyment,
+       avg(f.ease_of_use) AS mean_ease_of_use
+FROM fact f JOIN dim d ON d.id = f.experienceid GROUP BY ALL"""
+FLAG_RATES_PER_TITLE_SQL = _M + """
+SELECT content_id, flag, count(*) AS answered, sum(value) AS selected, sum(value) / count(*) AS rate
+FROM (UNPIVOT (SELECT content_id, COLUMNS('_bool$') FROM fact) ON COLUMNS('_bool$') INTO NAME flag VALUE value)
+GROUP BY ALL"""
+WEEKLY_ENJOYMENT_TREND_SQL = _M + """
+SELECT content_id, CAST(date_trunc('week', timestamp) AS DATE) AS week, count(*) AS experiences,
+       avg(enjoyment) AS mean_enjoyment
+FROM fact WHERE enjoyment IS NOT NULL GROUP BY ALL"""
+LABELLED_VALIDATION_REPORT_SQL = """
+WITH n AS (SELECT count(*) AS rows FROM labelled_export),
+cells AS (
+  SELECT column_name, CASE WHEN raw = '<<missing>>' THEN NULL ELSE raw END AS v
+  FROM (UNPIVOT (SELECT coalesce(COLUMNS('^(QAGREEMENT|QHISTORICAL|QEXPERIENCE)'), '<<missing>>')
+                 FROM labelled_export) ON COLUMNS(*) INTO NAME column_name VALUE raw)
+),
+checks AS (
+  SELECT 'integrity' AS suite, 'not_null' AS rule, 'uuid' AS column_name,
+         count(*) FILTER (WHERE uuid IS NULL) AS unexpected, count(*) FILTER (WHERE uuid IS NULL) AS nulls
+  FROM labelled_export
+  UNION ALL SELECT 'integrity', 'not_null', 'date', count(*) FILTER (WHERE date IS NULL),
+         count(*) FILTER (WHERE date IS NULL) FROM labelled_export
+  UNION ALL SELECT 'integrity', 'not_null', 'QPASSWORD', count(*) FILTER (WHERE QPASSWORD IS NULL),
+         count(*) FILTER (WHERE QPASSWORD IS NULL) FROM labelled_export
+  UNION ALL SELECT 'integrity', 'unique', 'uuid',
+         (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM labelled_export WHERE uuid IS NOT NULL
+                                          GROUP BY uuid HAVING count(*) > 1)),
+         count(*) FILTER (WHERE uuid IS NULL) FROM labelled_export
+  UNION ALL SELECT 'values', 'in_set', column_name,
+         count(*) FILTER (WHERE v NOT IN ('Strongly disagree', 'Disagree', 'Somewhat disagree',
+           'Neither agree nor disagree', 'Somewhat agree', 'Agree', 'Strongly agree')),
+         count(*) FILTER (WHERE v IS NULL)
+  FROM cells GROUP BY column_name
+)
+SELECT suite, rule, column_name, unexpected = 0 AS success, unexpected, 100.0 * nulls / n.rows AS missing_percent
+FROM checks, n"""
