@@ -105,3 +105,8 @@ def column_names(labels: Iterable[str], suffix: str = "", taken: Iterable[str] =
         used.add(name)
         names.append(name)
     return names
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal from a ``datetime`` (no session or host time zone involved)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
