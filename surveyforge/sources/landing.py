@@ -6,17 +6,47 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surveyforge.functions.text import ntz_literal
 
 
-def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+# CSV options shared by readers and writers: quoted with '"', inner quotes doubled, text kept exactly.
+CSV_TEXT = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+# Reading: an unquoted empty field is null and a quoted one ("") is empty text. The
+# reader reports nulls as this value, which no text field can hold.
+_READ_NULL = "\u0000"
+
+
+def csv_scan(spark: SparkSession, path: str, sep: str = ",", schema: str | T.StructType | None = None) -> DataFrame:
     """Read a UTF-8 CSV with a header, every column as text (no type inference, no null tokens)."""
-    return (
-        spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-        .option("multiLine", True).option("inferSchema", False).option("nullValue", None)
-        .option("emptyValue", "").csv(path)
-    )
+    reader = spark.read.options(**CSV_TEXT, sep=sep, multiLine="true", nullValue=_READ_NULL)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write text columns as CSV with a header; null is an empty field, empty text is ``""``."""
+    df.write.mode("error").options(**CSV_TEXT, sep=sep).csv(path)
+
+
+def normalise_uploads(spark: SparkSession, source: str, target: str, source_sep: str = ";",
+                      folder_key: str = "upload") -> DataFrame:
+    """Rewrite raw uploads (``source_sep``-separated) as comma-separated files, one per upload folder.
+
+    ``source`` holds one folder per upload, ``<folder_key>=<name>``; ``target``
+    gets the same folders, each with one comma-separated file. Every value stays
+    text, byte for byte (quotes, separators, newlines, padding); null stays null
+    and repeated lines stay repeated. Returns the written files read back, with
+    the folder name as a column.
+    """
+    raw = csv_scan(spark, source, source_sep)
+    # One task per upload folder, so each folder gets exactly one file.
+    out = raw.repartition(folder_key)
+    out.write.mode("error").options(**CSV_TEXT, sep=",").partitionBy(folder_key).csv(target)
+    return csv_scan(spark, target, ",")
 
 
 def run_files(listing: DataFrame, run: datetime) -> DataFrame:
