@@ -12,6 +12,11 @@ from surveyforge.plans.survey_load import LOAD_CTES_SQL
 from surveyforge.queries.survey import mapped_state, survey_state
 from surveyforge.session import broadcast_if_small, read_table, reliable_checkpoint
 
+def mart_column(df: DataFrame, name: str, dtype: str = "double"):
+    """A data-dependent mart column, or an all-null one when no answer produced that label."""
+    return F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name)
+
+
 # Titles need this many scored experiences in a category to be ranked in it.
 MIN_RANKED_EXPERIENCES = 30
 TOP_TITLES = 10
@@ -85,8 +90,11 @@ def top_titles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_enjoyment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enjoyment per title and market segment (fact rows without a respondent row form the null segment)."""
-    fact = fact_table(spark, tables_dir).where(F.col("enjoyment").isNotNull())
-    dim = respondent_dimension(spark, tables_dir).select(F.col("id").alias("experienceid"), "market_segment")
+    fact = fact_table(spark, tables_dir)
+    fact = fact.select("experienceid", "content_id", mart_column(fact, "enjoyment")).where(
+        F.col("enjoyment").isNotNull())
+    dim = respondent_dimension(spark, tables_dir)
+    dim = dim.select(F.col("id").alias("experienceid"), mart_column(dim, "market_segment", "string"))
     joined = fact.select("experienceid", F.col("content_id").alias("contentid"), "enjoyment").join(
         dim, "experienceid", "left"
     )
@@ -97,8 +105,10 @@ def segment_enjoyment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def age_group_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enjoyment and ease of use across respondent age groups."""
-    fact = fact_table(spark, tables_dir).select("experienceid", "enjoyment", "ease_of_use")
-    dim = respondent_dimension(spark, tables_dir).select(F.col("id").alias("experienceid"), "age_group")
+    fact = fact_table(spark, tables_dir)
+    fact = fact.select("experienceid", mart_column(fact, "enjoyment"), mart_column(fact, "ease_of_use"))
+    dim = respondent_dimension(spark, tables_dir)
+    dim = dim.select(F.col("id").alias("experienceid"), mart_column(dim, "age_group", "string"))
     joined = fact.join(dim, "experienceid")
     return joined.groupBy("age_group").agg(
         F.count(F.lit(1)).alias("experiences"),
@@ -111,6 +121,8 @@ def flag_rates_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title and flag column: respondents who answered and the share who selected it."""
     fact = fact_table(spark, tables_dir)
     flags = [c for c in fact.columns if c.endswith("_bool")]
+    if not flags:
+        return spark.createDataFrame([], "content_id BIGINT, flag STRING, answered BIGINT, selected BIGINT, rate DOUBLE")
     long = fact.select(F.col("content_id"), *flags).unpivot("content_id", flags, "flag", "value")
     long = long.where(F.col("value").isNotNull())
     out = long.groupBy("content_id", "flag").agg(
@@ -121,7 +133,9 @@ def flag_rates_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_enjoyment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average enjoyment per title and response week (weeks start on Monday)."""
-    fact = fact_table(spark, tables_dir).where(F.col("enjoyment").isNotNull())
+    fact = fact_table(spark, tables_dir)
+    fact = fact.select("content_id", "timestamp", mart_column(fact, "enjoyment")).where(
+        F.col("enjoyment").isNotNull())
     week = F.date_sub(F.to_date("timestamp"), (F.dayofweek("timestamp") + F.lit(5)) % F.lit(7))
     return fact.groupBy("content_id", week.alias("week")).agg(
         F.count(F.lit(1)).alias("experiences"), F.avg("enjoyment").cast("double").alias("mean_enjoyment")
@@ -135,7 +149,8 @@ def approx_enjoyment_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     partial summaries, so a hot title costs no more memory than any other. An
     accuracy of 10,000 bounds the rank error at 1/10,000 of the group size.
     """
-    fact = fact_table(spark, tables_dir).where(F.col("enjoyment").isNotNull())
+    fact = fact_table(spark, tables_dir)
+    fact = fact.select("content_id", mart_column(fact, "enjoyment")).where(F.col("enjoyment").isNotNull())
     return fact.groupBy("content_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("enjoyment", 0.5, 10_000).cast("double").alias("p50"),

@@ -13,7 +13,7 @@ from surveyforge import state
 from surveyforge.functions.labels import array_literal
 from surveyforge.operators.components import label_components
 from surveyforge.plans import freshness, reviews
-from surveyforge.queries.marts import fact_table
+from surveyforge.queries.marts import fact_table, mart_column
 from surveyforge.queries.survey import survey_state
 from surveyforge.session import broadcast_if_small, checkpoint_root, read_table
 from surveyforge.sources.sinks import export_worklist, write_flat_csv
@@ -272,7 +272,8 @@ def genre_enjoyment(spark: SparkSession, tables_dir: str) -> DataFrame:
     genres = dim_content(spark, tables_dir).select(
         "content_id", F.explode(F.array_distinct("steam_genres")).alias("genre")
     ).where(F.col("genre").isNotNull()).distinct()
-    fact = fact_table(spark, tables_dir).where(F.col("enjoyment").isNotNull()).select("content_id", "enjoyment")
+    fact = fact_table(spark, tables_dir)
+    fact = fact.select("content_id", mart_column(fact, "enjoyment")).where(F.col("enjoyment").isNotNull())
     joined = fact.join(broadcast_if_small(genres), "content_id")
     return joined.groupBy("genre").agg(
         F.count(F.lit(1)).alias("experiences"), F.count_distinct("content_id").alias("titles"),
