@@ -19,6 +19,8 @@ from surveyforge.session import reliable_checkpoint, shuffle_partitions
 _POS = "__pos"
 _PART = "__part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits
+# Inputs up to this many rows are numbered with a single ordered window.
+SMALL_ROWS = 200_000
 
 
 def assign_ids(
@@ -27,30 +29,41 @@ def assign_ids(
     id_col: str,
     start: int | Column = 0,
     partitions: int | None = None,
+    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based rank in ``order``.
 
     ``order`` must be a total order over ``df`` (a key) for the ids to be
-    deterministic. The result is checkpointed: it is safe to reuse across actions
-    and survives lost executors.
+    deterministic. The input is checkpointed first, so the result is safe to
+    reuse across actions and survives lost executors. Inputs of at most
+    ``small_rows`` rows (titles, surveys, questions) are ranked by one window;
+    larger ones by range partitions with per-partition offsets.
     """
     spark = df.sparkSession
+    base = reliable_checkpoint(df)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if base.limit(small_rows + 1).count() <= small_rows:
+        # Bounded by the check above, so one ordered partition is fine.
+        rank = F.row_number().over(Window.orderBy(*order))
+        return base.withColumn(id_col, (start_col + rank).cast("long"))
+
     n = partitions or shuffle_partitions(spark)
     ranged = (
-        df.repartitionByRange(n, *order)
+        base.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_POS, F.monotonically_increasing_id())
     )
     ranged = reliable_checkpoint(ranged)
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
-    counts = ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: the offsets table is bounded by the partition count.
-    offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    offsets = reliable_checkpoint(offsets)
+    # One count per partition comes back to the driver: bounded by the partition count.
+    counts = sorted((r[0], r[1]) for r in ranged.groupBy(part.alias(_PART)).count().collect())
+    offsets, running = [], 0
+    for p, c in counts:
+        offsets.append((p, running))
+        running += c
+    offsets_df = spark.createDataFrame(offsets, f"{_PART} long, __offset long")
     local = F.col(_POS).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    out = ranged.join(F.broadcast(offsets), part == F.col(_PART)).withColumn(
+    out = ranged.join(F.broadcast(offsets_df), part == F.col(_PART)).withColumn(
         id_col, (start_col + F.col("__offset") + local + F.lit(1)).cast("long")
     )
     return out.drop(_POS, _PART, "__offset")

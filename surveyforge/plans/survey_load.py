@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,10 +87,12 @@ def _upload_counts(lines: DataFrame) -> DataFrame:
 
 def _upload_conflicts(long: DataFrame) -> DataFrame:
     # Two different non-null answers to one question of one response within one upload.
-    per_cell = long.groupBy(UPLOAD, *EXPERIENCE_TEXT_KEY, "question").agg(
-        (F.min("answer") != F.max("answer")).alias("conflict")
-    )
-    return per_cell.groupBy(UPLOAD).agg(F.count_if(F.col("conflict")).alias("conflicts"))
+    # Distinct answers per cell, then cells with more than one: both steps group by
+    # keys only (hash aggregation) and by a superset of the staging partitioning.
+    cell = [UPLOAD, *EXPERIENCE_TEXT_KEY, "question"]
+    answers = long.select(*cell, "answer").distinct()
+    per_cell = answers.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"))
+    return per_cell.groupBy(UPLOAD).agg(F.count_if(F.col("n") > 1).alias("conflicts"))
 
 
 def gate_from(lines: DataFrame, long: DataFrame) -> DataFrame:
@@ -105,12 +108,21 @@ def gate_from(lines: DataFrame, long: DataFrame) -> DataFrame:
     return gate.withColumn("accepted", (F.col("bad_times") == 0) & (F.col("conflicts") == 0))
 
 
+def upload_gate(wide: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """The gate on its own (no staging kept): one row per upload."""
+    lines = clean_lines(wide, tokens)
+    return gate_from(lines, unpivot_answers(lines, question_columns(wide)))
+
+
 def stage_long(wide: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
     """Clean and unpivot every upload once, partitioned by experience; returns (lines, staged long rows)."""
     lines = clean_lines(wide, tokens)
     long = unpivot_answers(lines, question_columns(wide))
     n = shuffle_partitions(wide.sparkSession)
-    staged = reliable_checkpoint(long.repartition(n, *EXPERIENCE_TEXT_KEY))
+    # Cached rather than checkpointed: a cached plan keeps its hash partitioning, which
+    # the merges below reuse, and its lineage (scan, unpivot, hash exchange) recomputes
+    # the same rows if an executor is lost.
+    staged = long.repartition(n, *EXPERIENCE_TEXT_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     return lines, staged
 
 

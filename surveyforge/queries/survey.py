@@ -25,6 +25,7 @@ from surveyforge.plans.survey_load import (
     long_staging_rows,
     question_columns,
     unseen_by_upload,
+    upload_gate,
 )
 from surveyforge.session import read_table
 
@@ -52,7 +53,7 @@ def load_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def survey_upload_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: line count, unreadable times, conflicting answers and whether it may load."""
-    return survey_state(spark, tables_dir).gate
+    return upload_gate(read_table(spark, tables_dir, "survey_export"))
 
 
 def survey_long_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
