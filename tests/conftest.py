@@ -1,13 +1,10 @@
-import math
 import os
 import tempfile
-from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("content", "question_mapping", "survey_export", "labelled_export", "review_files")
+from helpers import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -31,10 +28,6 @@ def spark():
     session.stop()
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")
@@ -55,51 +48,3 @@ def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="surveyforge-run-")
 
 
-def duckdb_rows(tables_dir: str, sql: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, Decimal):
-        return round(float(v), 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return v
-    if isinstance(v, bool):
-        return int(v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else repr(x)) for x in row)
-
-
-def assert_same_rows(spark_df, expected_cols, expected_rows, ordered=False):
-    cols = spark_df.columns
-    assert [c.lower() for c in cols] == [c.lower() for c in expected_cols], (cols, expected_cols)
-    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    exp = [tuple(_norm(v) for v in r) for r in expected_rows]
-    if not ordered:
-        got = sorted(got, key=_key)
-        exp = sorted(exp, key=_key)
-    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
-    for g, e in zip(got, exp):
-        assert g == e, f"\n got {g}\n exp {e}"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duckdb_rows
+from helpers import assert_same_rows, data_dir, duckdb_rows
 from surveyforge.queries import marts as q
 
 CASES = [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import review_reference as ref
-from conftest import data_dir
+from helpers import data_dir
 from surveyforge.operators.keys import assign_ids
 from surveyforge.plans.survey_load import UPLOAD, load_state, load_survey_rows
 from surveyforge.plans.warehouse import SurveyWarehouse, run_label

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 import review_reference as ref
-from conftest import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir
 from surveyforge.queries import reviews as q
 from surveyforge.queries import survey as qs
 

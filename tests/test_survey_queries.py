@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duckdb_rows
+from helpers import assert_same_rows, data_dir, duckdb_rows
 from surveyforge.plans.survey_load import LOAD_SURVEY_SQL
 from surveyforge.queries import survey as q
 
