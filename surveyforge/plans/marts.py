@@ -52,23 +52,24 @@ def map_state(state: SurveyState, mapping: DataFrame) -> MappedState:
     return MappedState(state, questions, labelled, answers)
 
 
-def _labels(df: DataFrame, col: str) -> list[str]:
-    rows = df.select(col).distinct().limit(MAX_PIVOT_LABELS + 1).collect()
-    if len(rows) > MAX_PIVOT_LABELS:
-        raise ValueError(f"more than {MAX_PIVOT_LABELS} distinct {col} values to pivot")
-    return sorted(r[0] for r in rows)
-
-
 def _is_scored(category):
     return category.isNotNull() & ~category.isin(list(RESERVED_CATEGORIES))
 
 
 def answered_labels(ms: MappedState) -> dict[str, list[str]]:
-    """Labels with at least one stored answer, per family, in binary order."""
-    answered = ms.answers.where(F.col("category").isNotNull())
-    resp = _labels(answered.where(F.col("category") == RESPONDENT_CATEGORY), "label")
-    score = _labels(answered.where(_is_scored(F.col("category"))), "category")
-    flag = _labels(answered.where(F.col("category").isin(list(FLAG_CATEGORIES))), "label")
+    """Labels with at least one stored answer, per family, in binary order.
+
+    A question exists only because some accepted upload answered it, so every
+    loaded question has a stored answer: the labels come from the (small) mapped
+    question table, in one job, without scanning the answers.
+    """
+    pairs = ms.labelled.where(F.col("category").isNotNull()).select("category", "label").distinct()
+    rows = pairs.limit(MAX_PIVOT_LABELS + 1).collect()
+    if len(rows) > MAX_PIVOT_LABELS:
+        raise ValueError(f"more than {MAX_PIVOT_LABELS} labels to pivot")
+    resp = sorted({r.label for r in rows if r.category == RESPONDENT_CATEGORY})
+    score = sorted({r.category for r in rows if r.category not in RESERVED_CATEGORIES})
+    flag = sorted({r.label for r in rows if r.category in FLAG_CATEGORIES})
     return {"respondent": resp, "score": score, "flag": flag}
 
 

@@ -238,7 +238,8 @@ def distinct_store_reviews(h: ReviewHistories) -> DataFrame:
         latest.alias("s"),
         F.min("insertion_date").alias("first_run"),
         F.max("insertion_date").alias("last_run"),
-        F.count_distinct("insertion_date").alias("runs"),
+        # The set of runs holding one review is bounded by the number of fetch runs.
+        F.size(F.collect_set("insertion_date")).cast("long").alias("runs"),
     )
     return agg.select(
         "id", "recommendationid",
