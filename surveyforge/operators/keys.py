@@ -34,16 +34,19 @@ def assign_ids(
     """Add ``id_col`` = ``start`` + the row's 1-based rank in ``order``.
 
     ``order`` must be a total order over ``df`` (a key) for the ids to be
-    deterministic. The input is checkpointed first, so the result is safe to
-    reuse across actions and survives lost executors. Inputs of at most
-    ``small_rows`` rows (titles, surveys, questions) are ranked by one window;
-    larger ones by range partitions with per-partition offsets.
+    deterministic. The input is checkpointed first (it is usually an aggregate
+    over a large table). At most ``small_rows`` rows (titles, surveys,
+    questions) are then ranked by one window; larger inputs by range partitions
+    with per-partition offsets. The result is safe to reuse across actions and
+    survives lost executors.
     """
     spark = df.sparkSession
-    base = reliable_checkpoint(df)
     start_col = start if isinstance(start, Column) else F.lit(start)
+    # Inputs are usually aggregates over large tables: materialise them once.
+    base = reliable_checkpoint(df)
     if base.limit(small_rows + 1).count() <= small_rows:
-        # Bounded by the check above, so one ordered partition is fine.
+        # Bounded by the check above, so one ordered partition is fine; a row number over
+        # a total order of checkpointed rows is the same on every evaluation.
         rank = F.row_number().over(Window.orderBy(*order))
         return base.withColumn(id_col, (start_col + rank).cast("long"))
 

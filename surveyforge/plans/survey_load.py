@@ -55,26 +55,36 @@ def clean_lines(wide: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFra
     return lines.withColumn("response_time", parse_response_time(F.col("Timestamp")))
 
 
+def complete_lines(lines: DataFrame) -> DataFrame:
+    """Lines with all four identity values (a null identity drops the whole line)."""
+    for c in IDENTITY:
+        lines = lines.where(F.col(c).isNotNull())
+    return lines
+
+
 def unpivot_answers(lines: DataFrame, questions: Sequence[str]) -> DataFrame:
-    """One row per line and question column with a non-null answer; lines missing an identity value drop.
+    """One row per complete line and question column with a non-null answer.
 
     Columns: run_ts, respondentid, timestamp (parsed), survey, content, timestamp_text, question, answer.
+    The unpivot is an ``explode`` of (question, answer) pairs rather than an
+    ``unpivot`` (Expand): a generator keeps the lines' hash partitioning, so a
+    partitioning of the lines on the experience key carries over to the long rows.
     """
-    complete = lines
-    for c in IDENTITY:
-        complete = complete.where(F.col(c).isNotNull())
-    ids = [UPLOAD, "RespondentID", "response_time", "Survey", "Content", "Timestamp"]
-    long = complete.unpivot(ids, list(questions), "question", "answer").where(F.col("answer").isNotNull())
-    return long.select(
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(q).alias("question"), F.col(q).alias("answer")) for q in questions
+    ])).alias("cell")
+    long = complete_lines(lines).select(
         UPLOAD,
         F.col("RespondentID").alias("respondentid"),
         F.col("response_time").alias("timestamp"),
         F.col("Survey").alias("survey"),
         F.col("Content").alias("content"),
         F.col("Timestamp").alias("timestamp_text"),
-        "question",
-        "answer",
+        cells,
     )
+    return long.select(
+        UPLOAD, "respondentid", "timestamp", "survey", "content", "timestamp_text", "cell.question", "cell.answer"
+    ).where(F.col("answer").isNotNull())
 
 
 def _upload_counts(lines: DataFrame) -> DataFrame:
@@ -115,17 +125,31 @@ def upload_gate(wide: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFra
 
 
 def stage_long(wide: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
-    """Clean and unpivot every upload once, partitioned by experience; returns (lines, staged long rows)."""
+    """Clean and unpivot every upload once, partitioned by experience; returns (lines, staged long rows).
+
+    The wide lines are hash-partitioned on the experience key before the
+    unpivot, so the identity values cross the network once per line rather than
+    once per answer, and every later step keyed by the experience reuses it.
+    """
     lines = clean_lines(wide, tokens)
-    long = unpivot_answers(lines, question_columns(wide))
     n = shuffle_partitions(wide.sparkSession)
+    by_experience = complete_lines(lines).repartition(n, "RespondentID", "response_time", "Survey", "Content")
+    long = unpivot_answers(by_experience, question_columns(wide))
     # Cached rather than checkpointed: a cached plan keeps its hash partitioning, which
-    # the merges below reuse, and its lineage (scan, unpivot, hash exchange) recomputes
-    # the same rows if an executor is lost.
-    staged = long.repartition(n, *EXPERIENCE_TEXT_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    # the merges below reuse, and its lineage (scan, exchange, explode) recomputes the
+    # same rows if an executor is lost.
+    staged = long.persist(StorageLevel.MEMORY_AND_DISK)
     return lines, staged
 
 
+def collect_gate(gate: DataFrame) -> DataFrame:
+    """Compute the gate once: it has one row per upload, so it comes back whole and is rebuilt locally."""
+    rows = gate.limit(_INLINE_UPLOADS + 1).collect()
+    if len(rows) > _INLINE_UPLOADS:
+        return reliable_checkpoint(gate)
+    return gate.sparkSession.createDataFrame(rows, gate.schema)
+
+
 def keep_uploads(df: DataFrame, gate: DataFrame) -> DataFrame:
     """Rows of accepted uploads only. Upload ids are few, so they are inlined into the filter."""
     accepted = gate.where("accepted").select(UPLOAD)
@@ -152,7 +176,7 @@ class SurveyState:
 def load_state(wide: DataFrame, known_content: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> SurveyState:
     """Closed-form result of loading all uploads of ``wide`` in ``run_ts`` order."""
     lines, staged_all = stage_long(wide, tokens)
-    gate = reliable_checkpoint(gate_from(lines, staged_all))
+    gate = collect_gate(gate_from(lines, staged_all))
     staged = keep_uploads(staged_all, gate)
 
     # Titles: known ones keep their ids; unseen texts are numbered after the largest known id.
@@ -160,7 +184,7 @@ def load_state(wide: DataFrame, known_content: DataFrame, tokens: Sequence[str]
     title_first = staged.groupBy("content").agg(F.min(UPLOAD).alias("first_run"))
     new_titles = title_first.join(known.select("content"), "content", "left_anti")
     new_titles = assign_ids(new_titles, ["first_run", "content"], "contentid", start=max_value(known, "contentid"))
-    content = reliable_checkpoint(known.unionByName(new_titles.select("contentid", "content")))
+    content = known.unionByName(new_titles.select("contentid", "content"))
 
     surveys = assign_ids(
         staged.groupBy("survey").agg(F.min(UPLOAD).alias("first_run")), ["first_run", "survey"], "surveyid"
