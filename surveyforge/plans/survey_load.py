@@ -1,9 +1,9 @@
 """Wide survey uploads to the five normalised tables.
 
-The reference load runs upload after upload: each accepted upload inserts the
-titles, surveys, questions, experiences and answers it has that the warehouse
-lacks, new rows taking ids from the table's current maximum plus their rank in
-the upload. Because every insert only adds unseen keys, the state after all
+Uploads load one after another: each accepted upload inserts the titles,
+surveys, questions, experiences and answers it has that the warehouse lacks,
+new rows taking ids from the table's current maximum plus their rank in the
+upload. Because every insert only adds unseen keys, the state after all
 uploads has a closed form that Spark computes in one plan:
 
 * a key's row comes from the first accepted upload holding it

@@ -84,11 +84,13 @@ class SurveyWarehouse:
         return df.where(F.col("load_run").isin(done)).drop("load_run")
 
     def initialise(self, known_content: DataFrame) -> None:
-        """Seed the title table with already-known titles (once)."""
+        """Create the five tables (once): titles seeded with the already-known ones, the rest empty."""
         if self.is_loaded(INITIAL_RUN):
             return
         seed = known_content.select(F.col("contentid").cast("long"), "content")
         self._write("content", seed, INITIAL_RUN)
+        for name in ("survey", "experience", "surveyquestions", "surveyanswers"):
+            self._write(name, self.spark.createDataFrame([], SCHEMAS[name]), INITIAL_RUN)
         write_text_file(self.spark, self._marker(INITIAL_RUN), INITIAL_RUN)
 
     def _write(self, name: str, df: DataFrame, label: str) -> None:
@@ -182,12 +184,15 @@ def upload_folders(spark: SparkSession, landing: str) -> list[tuple[datetime, st
 
 
 def load_landing(spark: SparkSession, landing: str, root: str, known_content: DataFrame,
-                 sep: str = ",") -> list[tuple[datetime, bool]]:
+                 sep: str = ",", validate=None) -> list[tuple[datetime, bool]]:
     """Load every upload folder under ``landing`` (CSV with a header) into the warehouse at ``root``.
 
     Each upload's folder is read on its own, in run order; committed uploads are
-    skipped, so a restart resumes at the first upload not yet loaded.
+    skipped, so a restart resumes at the first upload not yet loaded. ``validate``
+    (optional) maps an upload to a validation report; a failed rule stops the
+    load before that upload writes anything.
     """
+    from surveyforge.plans.quality import validation_gate
     from surveyforge.sources.landing import csv_scan
 
     wh = SurveyWarehouse(spark, root)
@@ -198,5 +203,7 @@ def load_landing(spark: SparkSession, landing: str, root: str, known_content: Da
             done.append((run_ts, True))
             continue
         upload = csv_scan(spark, folder, sep).withColumn("run_ts", ntz_literal(run_ts))
+        if validate is not None:
+            validation_gate(validate(upload))
         done.append((run_ts, wh.load_upload(upload, run_ts)))
     return done

@@ -19,7 +19,7 @@ from surveyforge.session import broadcast_if_small, checkpoint_root, read_table
 from surveyforge.sources.sinks import export_worklist, write_flat_csv
 from surveyforge.sources.landing import run_files
 
-# The time at which the freshness reports judge staleness.
+# The time at which the freshness reports measure staleness.
 AS_OF = datetime(2024, 6, 30, 0, 0, 0)
 # The fetch run read by the single-run scan.
 SCAN_RUN = datetime(2024, 3, 6, 0, 0, 0)
