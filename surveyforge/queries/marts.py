@@ -299,3 +299,49 @@ checks AS (
 )
 SELECT suite, rule, column_name, unexpected = 0 AS success, unexpected, 100.0 * nulls / n.rows AS missing_percent
 FROM checks, n"""
+
+
+def mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answered survey questions that no accepted mapping upload names, so no mart shows them.
+
+    One row per (survey, question) without a mapping, with its stored answers and
+    the experiences that gave them; mapping these questions brings them into the marts.
+    """
+    ms = mapped_state(spark, tables_dir)
+    unmapped = ms.survey.questions.select("survey", "questionid", "question").join(
+        ms.labelled.select("questionid"), "questionid", "left_anti")
+    counts = ms.survey.answers.groupBy("questionid").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_distinct("experienceid").alias("experiences"))
+    return broadcast_if_small(unmapped).join(counts, "questionid").select(
+        "survey", "question", "answers", "experiences")
+
+
+def title_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per surveyed title: survey experiences and mean enjoyment beside its latest critic profile.
+
+    Titles without a profile keep null critic columns, so the scorecard also
+    shows which surveyed titles still need review data.
+    """
+    from surveyforge.queries import reviews as qr
+
+    fact = fact_table(spark, tables_dir)
+    per_title = fact.select("content_id", mart_column(fact, "enjoyment")).groupBy("content_id").agg(
+        F.count(F.lit(1)).alias("experiences"), F.avg("enjoyment").cast("double").alias("mean_enjoyment"))
+    profile = qr.dim_content(spark, tables_dir).groupBy("content_id").agg(
+        F.max_by(F.struct("medianscore", "opencritic_tier", "percentrecommended"), "name").alias("p"))
+    titles = broadcast_if_small(survey_state(spark, tables_dir).content)
+    out = per_title.join(profile, "content_id", "left").join(
+        titles, per_title["content_id"] == titles["contentid"], "left")
+    return out.select(
+        "content_id", "content", "experiences", "mean_enjoyment",
+        F.col("p.medianscore").try_cast("double").alias("critic_median"),
+        F.col("p.opencritic_tier").alias("critic_tier"),
+        F.col("p.percentrecommended").try_cast("double").alias("critic_percent_recommended"),
+    )
+
+
+MAPPING_COVERAGE_SQL = _M + """
+SELECT q.survey, q.question, count(*) AS answers, count(DISTINCT a.experienceid) AS experiences
+FROM questions_all q JOIN answers_all a USING (questionid)
+WHERE q.questionid NOT IN (SELECT questionid FROM qmapped)
+GROUP BY q.survey, q.question"""

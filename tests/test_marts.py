@@ -4,6 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, data_dir, duckdb_rows
 from surveyforge.queries import marts as q
+from surveyforge.queries import survey as qs
 
 CASES = [
     (q.fact_experience, q.FACT_EXPERIENCE_SQL, False),
@@ -18,6 +19,9 @@ CASES = [
     (q.flag_rates_per_title, q.FLAG_RATES_PER_TITLE_SQL, False),
     (q.weekly_enjoyment_trend, q.WEEKLY_ENJOYMENT_TREND_SQL, False),
     (q.labelled_validation_report, q.LABELLED_VALIDATION_REPORT_SQL, False),
+    (q.mapping_coverage, q.MAPPING_COVERAGE_SQL, False),
+    (qs.apply_question_mapping, q.APPLY_QUESTION_MAPPING_SQL, False),
+    (qs.description_collisions, q.DESCRIPTION_COLLISIONS_SQL, False),
 ]
 
 
