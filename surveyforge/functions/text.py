@@ -49,10 +49,9 @@ def parse_response_time(text: Column) -> Column:
     Built from the numeric fields so the result never depends on the session
     time zone (no daylight-saving gaps) and invalid calendar times give null.
     """
-    parts = [F.regexp_extract(text, _RESPONSE_TIME, i).cast("int") for i in range(1, 7)]
-    matched = text.rlike(_RESPONSE_TIME)
-    ts = F.try_make_timestamp_ntz(*parts)
-    return F.when(matched, ts)
+    fields = F.split(text, "[-T:Z]")
+    parts = [F.get(fields, i).cast("int") for i in range(6)]
+    return F.when(text.rlike(_RESPONSE_TIME), F.try_make_timestamp_ntz(*parts))
 
 
 def composite_key(*cols: Column) -> Column:
