@@ -83,7 +83,7 @@ def critic_vs_player_reception(spark: SparkSession, tables_dir: str) -> DataFram
     dim = dim_content(spark, tables_dir).select("content_id", "name", "medianscore")
     per_title = distinct_store_reviews(spark, tables_dir).groupBy("id").agg(
         F.count(F.lit(1)).alias("player_reviews"),
-        F.avg(F.col("voted_up").cast("int")).cast("double").alias("recommend_rate"),
+        (F.count_if(F.col("voted_up")) / F.count(F.lit(1))).cast("double").alias("recommend_rate"),
     )
     out = dim.join(per_title, dim["content_id"] == per_title["id"], "left")
     return out.select(
