@@ -207,3 +207,18 @@ def load_landing(spark: SparkSession, landing: str, root: str, known_content: Da
             validation_gate(validate(upload))
         done.append((run_ts, wh.load_upload(upload, run_ts)))
     return done
+
+
+def declare_catalog(spark: SparkSession, root: str, database: str = "structured") -> list[str]:
+    """Expose the committed warehouse tables to SQL as views ``<database>.<table>`` (temporary views).
+
+    Returns the view names. Views read only committed uploads, like
+    :meth:`SurveyWarehouse.table`.
+    """
+    wh = SurveyWarehouse(spark, root)
+    names = []
+    for name in SCHEMAS:
+        view = f"{database}_{name}"
+        wh.table(name).createOrReplaceTempView(view)
+        names.append(view)
+    return names

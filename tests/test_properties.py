@@ -174,3 +174,20 @@ def test_incremental_loader_matches_closed_form_and_resumes(spark, scratch_dir):
     closed = load_state(wide, spark.read.parquet(os.path.join(tables, "content.parquet")))
     expected = sorted(tuple(r) for r in load_survey_rows(closed).collect())
     assert got == expected
+
+
+def test_missing_feed_table_lists_every_title(spark, scratch_dir):
+    from surveyforge.plans import freshness
+    from surveyforge.plans.reviews import FEEDS
+
+    tables = data_dir("sf0.001")
+    h = qr.histories(spark, tables)
+    for name in FEEDS[:3]:
+        h.feed(name).write.parquet(os.path.join(scratch_dir, name))
+    feeds = freshness.read_feeds(spark, scratch_dir, FEEDS)
+    assert feeds[FEEDS[3]] is None
+    titles = qs.merge_content(spark, tables)
+    listed = freshness.refresh_worklist(titles, feeds, qr.AS_OF)
+    assert listed.count() == titles.count()
+    present = {n: (df if df is not None else h.feed(n)) for n, df in feeds.items()}
+    assert freshness.refresh_worklist(titles, present, qr.AS_OF).count() == qr.refresh_worklist(spark, tables).count()
