@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyforge.session import reliable_checkpoint
+from surveyforge.session import broadcast_if_small, reliable_checkpoint
 
 MAX_ROUNDS = 100
 
@@ -28,8 +28,11 @@ def label_components(edges: DataFrame, nodes: DataFrame, node: str, start: str,
     labels = reliable_checkpoint(nodes.select(node, F.col(start).alias("component")))
     links = reliable_checkpoint(edges.select(node, group).where(F.col(group).isNotNull()).distinct())
     for _ in range(MAX_ROUNDS):
-        group_min = links.join(labels, node).groupBy(group).agg(F.min("component").alias("g_min"))
-        reach = links.join(group_min, group).groupBy(node).agg(F.min("g_min").alias("reach"))
+        group_min = reliable_checkpoint(
+            links.join(labels, node).groupBy(group).agg(F.min("component").alias("g_min")))
+        # One row per group: broadcast when small, so a group shared by a third of all
+        # items does not become one skewed join partition.
+        reach = links.join(broadcast_if_small(group_min), group).groupBy(node).agg(F.min("g_min").alias("reach"))
         updated = labels.join(reach, node, "left").select(
             node,
             F.least(F.col("component"), F.coalesce(F.col("reach"), F.col("component"))).alias("component"),

@@ -127,13 +127,18 @@ def upload_gate(wide: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFra
 def stage_long(wide: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
     """Clean and unpivot every upload once, partitioned by experience; returns (lines, staged long rows).
 
-    The wide lines are hash-partitioned on the experience key before the
-    unpivot, so the identity values cross the network once per line rather than
-    once per answer, and every later step keyed by the experience reuses it.
+    Exact repeated lines are collapsed, then the wide lines are hash-partitioned
+    on the experience key before the unpivot, so the identity values cross the
+    network once per line rather than once per answer, and every later step
+    keyed by the experience reuses that partitioning.
     """
     lines = clean_lines(wide, tokens)
     n = shuffle_partitions(wide.sparkSession)
-    by_experience = complete_lines(lines).repartition(n, "RespondentID", "response_time", "Survey", "Content")
+    # Exact copies of a line change nothing downstream, so they are collapsed first: the
+    # de-duplication combines map-side, so even a line copied millions of times reaches
+    # the experience partitioning as a handful of rows instead of one huge task.
+    distinct_lines = complete_lines(lines).dropDuplicates()
+    by_experience = distinct_lines.repartition(n, "RespondentID", "response_time", "Survey", "Content")
     long = unpivot_answers(by_experience, question_columns(wide))
     # Cached rather than checkpointed: a cached plan keeps its hash partitioning, which
     # the merges below reuse, and its lineage (scan, exchange, explode) recomputes the
