@@ -53,6 +53,9 @@ def load_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def survey_upload_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: line count, unreadable times, conflicting answers and whether it may load."""
+    loaded = state.peek("survey", spark, tables_dir)
+    if loaded is not None:
+        return loaded.gate
     return upload_gate(read_table(spark, tables_dir, "survey_export"))
 
 

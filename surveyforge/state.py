@@ -28,6 +28,11 @@ def memo(kind: str, spark: SparkSession, tables_dir: str, build: Callable[[], An
     return _CACHE[key]
 
 
+def peek(kind: str, spark: SparkSession, tables_dir: str) -> Any:
+    """The state ``kind`` if it was already built for ``tables_dir``, else None."""
+    return _CACHE.get(_key(kind, spark, tables_dir))
+
+
 def clear() -> None:
     """Forget all built state (the checkpoint files stay with the application)."""
     _CACHE.clear()
