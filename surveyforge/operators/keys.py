@@ -21,6 +21,8 @@ _PART = "__part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits
 # Inputs up to this many rows are numbered with a single ordered window.
 SMALL_ROWS = 200_000
+# Inputs up to this many rows are numbered where they are collected (one small job).
+LOCAL_ROWS = 10_000
 
 
 def assign_ids(
@@ -30,17 +32,29 @@ def assign_ids(
     start: int | Column = 0,
     partitions: int | None = None,
     small_rows: int = SMALL_ROWS,
+    local_rows: int = LOCAL_ROWS,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based rank in ``order``.
 
     ``order`` must be a total order over ``df`` (a key) for the ids to be
-    deterministic. The input is checkpointed first (it is usually an aggregate
-    over a large table). At most ``small_rows`` rows (titles, surveys,
-    questions) are then ranked by one window; larger inputs by range partitions
-    with per-partition offsets. The result is safe to reuse across actions and
-    survives lost executors.
+    deterministic. Up to ``local_rows`` rows (a few new titles or questions)
+    are collected once and numbered in place. Otherwise the input is
+    checkpointed (it is usually an aggregate over a large table); at most
+    ``small_rows`` rows are then ranked by one window, larger inputs by range
+    partitions with per-partition offsets. The result is safe to reuse across
+    actions and survives lost executors.
     """
     spark = df.sparkSession
+    if not isinstance(start, Column) and all(isinstance(c, str) for c in order):
+        # A handful of new keys (a few titles or questions per upload): one job brings
+        # them back, bounded by the check, and they are numbered in place.
+        rows = df.limit(local_rows + 1).collect() if local_rows > 0 else [None]
+        if len(rows) <= local_rows:
+            def key(row):
+                return tuple((row[c] is not None, row[c]) for c in order)
+            ranked = [(*r, start + i + 1) for i, r in enumerate(sorted(rows, key=key))]
+            schema = df.schema.add(id_col, "long", False)
+            return spark.createDataFrame(ranked, schema)
     start_col = start if isinstance(start, Column) else F.lit(start)
     # Inputs are usually aggregates over large tables: materialise them once.
     base = reliable_checkpoint(df)
