@@ -14,6 +14,7 @@ from surveyforge.functions.labels import array_literal
 from surveyforge.operators.components import label_components
 from surveyforge.plans import freshness, reviews
 from surveyforge.queries.marts import fact_table, mart_column
+from surveyforge.plans.survey_load import LOAD_CTES_SQL
 from surveyforge.queries.survey import survey_state
 from surveyforge.session import broadcast_if_small, checkpoint_root, read_table
 from surveyforge.sources.sinks import export_worklist, write_flat_csv
@@ -279,3 +280,24 @@ def genre_enjoyment(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("experiences"), F.count_distinct("content_id").alias("titles"),
         F.avg("enjoyment").cast("double").alias("mean_enjoyment"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables for the reports that need no JSON flattening
+# beyond the document's id and name; used by the tests.
+LANDING_MANIFEST_SQL = "SELECT path, run_ts, landed_at FROM review_files WHERE path NOT LIKE '%/'"
+RUN_BATCH_SCAN_SQL = """
+SELECT path, body FROM review_files WHERE run_ts = TIMESTAMP '2024-03-06 00:00:00' AND body IS NOT NULL"""
+REVIEW_RUN_SUMMARY_SQL = """
+WITH f AS (SELECT run_ts, landed_at, CAST(json_extract(body, '$.id') AS BIGINT) AS id
+           FROM review_files WHERE body IS NOT NULL),
+per AS (SELECT run_ts, id, count(*) AS n,
+               count(*) FILTER (WHERE landed_at > run_ts + INTERVAL 1 DAY) AS late
+        FROM f GROUP BY run_ts, id)
+SELECT run_ts, sum(n) AS files, count(*) AS titles, sum(late) AS late,
+       count(*) FILTER (WHERE n >= 2) AS repeated_titles
+FROM per GROUP BY run_ts"""
+ORPHAN_REVIEW_TITLES_SQL = "WITH " + LOAD_CTES_SQL + """,
+docs AS (SELECT path, CAST(json_extract(body, '$.id') AS BIGINT) AS id, json_extract_string(body, '$.name') AS name
+         FROM review_files WHERE body IS NOT NULL)
+SELECT d.path, d.id, d.name FROM docs d
+WHERE NOT EXISTS (SELECT 1 FROM content_all c WHERE c.contentid = d.id AND c.content = d.name)"""

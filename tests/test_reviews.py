@@ -101,3 +101,13 @@ def test_age_days_sign_and_truncation(spark):
     df = spark.createDataFrame([(r[0].isoformat(sep=" "),) for r in rows], "t string")
     got = [r[0] for r in df.select(age_days(F.col("t").cast("timestamp_ntz"), ntz_literal(as_of))).collect()]
     assert got == [-10, -10, -11, -80]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", ["landing_manifest", "run_batch_scan", "review_run_summary", "orphan_review_titles"])
+def test_reports_match_reference_sql(spark, folder, name):
+    from helpers import duckdb_rows
+
+    tables = data_dir(folder)
+    cols, rows = duckdb_rows(tables, getattr(q, name.upper() + "_SQL"))
+    assert_same_rows(getattr(q, name)(spark, tables), cols, rows)
