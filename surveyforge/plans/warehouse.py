@@ -4,7 +4,8 @@ Layout under ``root``::
 
     content/ survey/ experience/ surveyquestions/ surveyanswers/   Parquet, partitioned by load_run
     quarantine/                                                    lines of rejected uploads
-    _loaded/<load_run>                                             commit marker of each upload
+    _loaded/<load_run>                                             commit marker of each upload,
+                                                                   holding the tables' largest ids
 
 An upload is merged against the committed state: it inserts only unseen keys,
 new ids continuing from each table's maximum in binary order of the key, exactly
@@ -17,6 +18,7 @@ together or not at all; a restart skips committed uploads and redoes the rest.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable
 from datetime import datetime
@@ -34,7 +36,7 @@ from surveyforge.plans.survey_load import (
     unpivot_answers,
 )
 from surveyforge.session import broadcast_if_small, reliable_checkpoint
-from surveyforge.sources.sinks import path_exists, write_text_file
+from surveyforge.sources.sinks import path_exists, read_text_file, write_text_file
 
 SCHEMAS = {
     "content": "contentid BIGINT, content STRING",
@@ -44,6 +46,9 @@ SCHEMAS = {
     "surveyanswers": "answer STRING, experienceid BIGINT, questionid BIGINT",
 }
 INITIAL_RUN = "initial"
+# Id column of each table whose largest value the commit marker records.
+ID_COLUMNS = {"content": "contentid", "survey": "surveyid", "surveyquestions": "questionid",
+              "experience": "experienceid"}
 
 
 def run_label(run_ts: datetime) -> str:
@@ -74,6 +79,23 @@ class SurveyWarehouse:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
+    def max_ids(self) -> dict[str, int]:
+        """Largest id of each table over all committed uploads, read from their commit markers.
+
+        Each marker records the maxima after its upload, so no table is scanned for its
+        maximum; taking the maximum over all markers also covers an upload that arrived
+        after a newer one.
+        """
+        top = {name: 0 for name in ID_COLUMNS}
+        for label in self.committed():
+            recorded = json.loads(read_text_file(self.spark, self._marker(label)) or "{}")
+            for name in top:
+                top[name] = max(top[name], int(recorded.get(name, 0)))
+        return top
+
+    def _commit(self, label: str, max_ids: dict[str, int]) -> None:
+        write_text_file(self.spark, self._marker(label), json.dumps(max_ids))
+
     def table(self, name: str) -> DataFrame:
         """Committed rows of one table (partitions without a commit marker are ignored)."""
         path = os.path.join(self.root, name)
@@ -91,7 +113,9 @@ class SurveyWarehouse:
         self._write("content", seed, INITIAL_RUN)
         for name in ("survey", "experience", "surveyquestions", "surveyanswers"):
             self._write(name, self.spark.createDataFrame([], SCHEMAS[name]), INITIAL_RUN)
-        write_text_file(self.spark, self._marker(INITIAL_RUN), INITIAL_RUN)
+        maxima = {name: 0 for name in ID_COLUMNS}
+        maxima["content"] = max_value(seed, "contentid")
+        self._commit(INITIAL_RUN, maxima)
 
     def _write(self, name: str, df: DataFrame, label: str) -> None:
         out = df.withColumn("load_run", F.lit(label))
@@ -111,20 +135,21 @@ class SurveyWarehouse:
             self._write("quarantine", upload, label)
             return False
 
+        top = self.max_ids()
         content = self.table("content")
         new_titles = long.select("content").distinct().join(content.select("content"), "content", "left_anti")
-        new_titles = assign_ids(new_titles, ["content"], "contentid", start=max_value(content, "contentid"))
+        new_titles = assign_ids(new_titles, ["content"], "contentid", start=top["content"])
         all_titles = content.unionByName(new_titles.select("contentid", "content"))
 
         surveys = self.table("survey")
         new_surveys = long.select("survey").distinct().join(surveys.select("survey"), "survey", "left_anti")
-        new_surveys = assign_ids(new_surveys, ["survey"], "surveyid", start=max_value(surveys, "surveyid"))
+        new_surveys = assign_ids(new_surveys, ["survey"], "surveyid", start=top["survey"])
 
         questions = self.table("surveyquestions")
         pairs = long.select("survey", "question").distinct()
         new_questions = pairs.join(questions.select("survey", "question"), ["survey", "question"], "left_anti")
         new_questions = assign_ids(new_questions, ["survey", "question"], "questionid",
-                                   start=max_value(questions, "questionid"))
+                                   start=top["surveyquestions"])
         all_questions = questions.select("survey", "question", "questionid").unionByName(
             new_questions.select("survey", "question", "questionid"))
 
@@ -132,8 +157,7 @@ class SurveyWarehouse:
         experiences = self.table("experience")
         exp_keys = keyed.select(*EXPERIENCE_KEY).distinct()
         new_exps = exp_keys.join(experiences.select(*EXPERIENCE_KEY), list(EXPERIENCE_KEY), "left_anti")
-        new_exps = assign_ids(new_exps, list(EXPERIENCE_KEY), "experienceid",
-                              start=max_value(experiences, "experienceid"))
+        new_exps = assign_ids(new_exps, list(EXPERIENCE_KEY), "experienceid", start=top["experience"])
         all_exps = experiences.select("experienceid", *EXPERIENCE_KEY).unionByName(
             new_exps.select("experienceid", *EXPERIENCE_KEY))
 
@@ -153,7 +177,11 @@ class SurveyWarehouse:
             "survey", "questionid", "question", F.lit(None).cast("string").alias("questiondescription")), label)
         self._write("experience", new_exps.select("experienceid", *EXPERIENCE_KEY), label)
         self._write("surveyanswers", new_answers, label)
-        write_text_file(self.spark, self._marker(label), label)
+        # Maxima of the new rows only (they all lie above the previous maxima).
+        new_rows = {"content": new_titles, "survey": new_surveys, "surveyquestions": new_questions,
+                    "experience": new_exps}
+        maxima = {name: max(top[name], max_value(df, ID_COLUMNS[name])) for name, df in new_rows.items()}
+        self._commit(label, maxima)
         return True
 
     def load_uploads(self, uploads: Iterable[tuple[datetime, DataFrame]]) -> list[tuple[datetime, bool]]:
