@@ -194,3 +194,35 @@ def test_missing_feed_table_lists_every_title(spark, scratch_dir):
     assert listed.count() == titles.count()
     present = {n: (df if df is not None else h.feed(n)) for n, df in feeds.items()}
     assert freshness.refresh_worklist(titles, present, qr.AS_OF).count() == qr.refresh_worklist(spark, tables).count()
+
+
+def test_replace_table_checks_key_before_publishing(spark, scratch_dir):
+    from surveyforge.sources.sinks import read_current, replace_table
+
+    root = os.path.join(scratch_dir, "dim")
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    replace_table(good, root, ["id"])
+    bad = spark.createDataFrame([(1, "a"), (1, "c"), (None, "d")], "id long, v string")
+    with pytest.raises(ValueError):
+        replace_table(bad, root, ["id"])
+    assert sorted(tuple(r) for r in read_current(spark, root).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_csv_landing_loads_like_the_closed_form(spark, scratch_dir):
+    from surveyforge.plans.warehouse import load_landing
+    from surveyforge.sources.landing import write_csv
+
+    tables = data_dir("sf0.001")
+    wide = spark.read.parquet(os.path.join(tables, "survey_export.parquet"))
+    runs = sorted(r[0] for r in wide.select(UPLOAD).distinct().collect())[:3]
+    landing = os.path.join(scratch_dir, "landing")
+    for run in runs:
+        upload = wide.where(F.col(UPLOAD) == F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz")).drop(UPLOAD)
+        write_csv(upload.coalesce(1), os.path.join(landing, "run=" + run_label(run)))
+    content = spark.read.parquet(os.path.join(tables, "content.parquet"))
+    done = load_landing(spark, landing, os.path.join(scratch_dir, "wh"), content)
+    assert [ok for _, ok in done] == [True] * len(runs)
+    got = sorted(tuple(r) for r in SurveyWarehouse(spark, os.path.join(scratch_dir, "wh")).stored_answers().collect())
+    subset = wide.where(F.col(UPLOAD) <= F.lit(runs[-1].isoformat(sep=" ")).cast("timestamp_ntz"))
+    expected = sorted(tuple(r) for r in load_survey_rows(load_state(subset, content)).collect())
+    assert got == expected
