@@ -62,10 +62,12 @@ def store_reviews_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_critic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest critic summary per title (latest run, ties to the greatest file path)."""
     return reviews.latest_critic_profile(histories(spark, tables_dir))
 
 
 def latest_store_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest storefront listing per title (latest run, ties to the greatest file path)."""
     return reviews.latest_store_profile(histories(spark, tables_dir))
 
 
@@ -103,6 +105,7 @@ def store_review_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def recommend_rate_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of recommending player reviews per review language, each review counted once."""
     r = distinct_store_reviews(spark, tables_dir)
     return r.groupBy("language").agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -111,6 +114,7 @@ def recommend_rate_by_language(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def critic_score_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles and mean critic median score per critic tier, over each title's latest summary."""
     p = latest_critic_profile(spark, tables_dir)
     return p.groupBy("tier").agg(
         F.count(F.lit(1)).alias("titles"),
@@ -133,6 +137,7 @@ def genre_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_length_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and longest length (in characters) of each title's distinct player reviews."""
     r = distinct_store_reviews(spark, tables_dir).where(F.col("review").isNotNull())
     n = F.char_length("review")
     return r.groupBy("id").agg(
@@ -242,11 +247,13 @@ def refresh_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def title_age_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known title and feed: last load and its signed age in whole days at the report time."""
     titles = survey_state(spark, tables_dir).content
     return freshness.title_age_days(titles, _feeds(spark, tables_dir), AS_OF)
 
 
 def stale_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review feed: how many known titles are stale, fresh or never loaded at the report time."""
     titles = survey_state(spark, tables_dir).content
     return freshness.stale_title_counts(titles, _feeds(spark, tables_dir), AS_OF)
 

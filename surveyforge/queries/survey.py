@@ -70,14 +70,17 @@ def merge_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey table: each survey name of an accepted upload gets an id on first sight, in name order."""
     return survey_state(spark, tables_dir).surveys
 
 
 def merge_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey-question table: one id per answered (survey, question column), description empty until mapped."""
     return survey_state(spark, tables_dir).questions
 
 
 def merge_experiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Experience table: one id per (respondent, response time, survey, title), inserted on first sight."""
     return survey_state(spark, tables_dir).experiences.select(
         "experienceid", "respondentid", "timestamp", "survey", "contentid"
     )
@@ -226,6 +229,7 @@ def apply_question_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def description_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptions shared by several questions of one survey (one mart column), with the winning question."""
     return marts.description_collisions(mapped_state(spark, tables_dir))
 
 
