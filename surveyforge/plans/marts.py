@@ -43,6 +43,7 @@ class MappedState:
 
 
 def map_state(state: SurveyState, mapping: DataFrame) -> MappedState:
+    """Apply the mapping uploads to the loaded questions and label every stored answer (null if unmapped)."""
     labelled = reliable_checkpoint(labelled_questions(state.questions, mapping))
     questions = apply_question_mapping(state.questions, mapping)
     lookup = broadcast_if_small(
@@ -130,10 +131,12 @@ def category_means_long(ms: MappedState) -> DataFrame:
 
 
 def answer_likert_scores(state: SurveyState) -> DataFrame:
+    """Every stored answer with its 1..7 agreement score (null when off the scale)."""
     return state.answers.select("experienceid", "questionid", "answer", likert_score(F.col("answer")).alias("score"))
 
 
 def answer_flags(ms: MappedState) -> DataFrame:
+    """Attribute and emotion answers as selected (1) or declined (0)."""
     flagged = ms.answers.where(F.col("category").isin(list(FLAG_CATEGORIES)))
     return flagged.select("experienceid", "questionid", "answer", selected_flag(F.col("answer")).alias("flag"))
 

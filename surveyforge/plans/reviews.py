@@ -208,10 +208,12 @@ STORE_PROFILE_COLS = ["short_description", "categories", "genres", "insertion_da
 
 
 def latest_critic_profile(h: ReviewHistories) -> DataFrame:
+    """Newest critic summary per (id, name)."""
     return latest_per_title(h.critic_info, CRITIC_PROFILE_COLS)
 
 
 def latest_store_profile(h: ReviewHistories) -> DataFrame:
+    """Newest storefront listing per (id, name)."""
     return latest_per_title(h.store_info, STORE_PROFILE_COLS)
 
 

@@ -30,6 +30,7 @@ def fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def respondent_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The respondent dimension, built once per application and checkpointed for the reports that join it."""
     return state.memo(
         "dim_respondents", spark, tables_dir,
         lambda: reliable_checkpoint(marts.dim_respondents(mapped_state(spark, tables_dir))),

@@ -60,6 +60,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """Partition count for explicit repartitions: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
