@@ -203,3 +203,14 @@ def test_validation_report(spark, rows, expected):
     rep = validation_report(df, ["uuid", "date", "QPASSWORD"], ["uuid"], ["QAGREEMENT_1", "QHISTORICAL_1"])
     got = {(r.rule, r.column_name): (r.success, r.unexpected, r.missing_percent) for r in rep.collect()}
     assert got == expected
+
+
+def test_segments_without_scored_categories_are_empty(spark):
+    from surveyforge.plans.ml import score_segments
+
+    fact = spark.createDataFrame([(1, 10, None)], "experienceid long, content_id long, enjoyment double")
+    assert score_segments(fact, []).count() == 0
+    assert score_segments(fact, ["enjoyment"]).count() == 0
+    one = spark.createDataFrame([(1, 10, 5.0), (2, 10, 6.5), (3, 11, 1.0)],
+                                "experienceid long, content_id long, enjoyment double")
+    assert score_segments(one, ["enjoyment"], k=2).count() == 3
