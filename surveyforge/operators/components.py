@@ -1,46 +1,58 @@
-"""Connected components of a bipartite graph (items linked through shared labels).
-
-Min-label propagation, all in DataFrames: every item starts with its own
-numeric label; each round a label (e.g. a company) takes the smallest label of
-its items, and each item the smallest label of its groups. Both steps are
-``groupBy(...).agg(min)``, which pre-aggregates per task, so a label shared by a
-third of all items costs one row per task, and no step builds item pairs. Each
-round is checkpointed to cut the lineage; rounds repeat until no label changes
-(at most the graph's diameter).
+"""Connected components of an undirected graph given as edges.
+
+Alternates two star steps until no edge changes. The large-star step hangs every larger
+neighbour of a node on the node's smallest neighbour; the small-star step does the same for
+the smaller ones. Long chains shrink by a constant factor each time, so the number of rounds
+grows with the logarithm of the graph, not with its diameter. Each step is an aggregate with
+map-side combining and a join on the node, which adaptive execution splits for a node with
+very many edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from surveyforge.session import broadcast_if_small, reliable_checkpoint
+from surveyforge.session import scratch_table
 
-MAX_ROUNDS = 100
 
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for every node of an edge.
 
-def label_components(edges: DataFrame, nodes: DataFrame, node: str, start: str, group: str) -> DataFrame:
-    """Component label per node: the smallest ``start`` value reachable through shared groups.
-
-    ``nodes``: one row per node with columns ``node`` (key) and ``start`` (its own label).
-    ``edges``: (``node``, ``group``) pairs. Returns ``node``, ``component``.
+    Null ends are ignored; self-loops keep their node as a component of its own. An empty
+    input gives an empty result.
     """
-    labels = reliable_checkpoint(nodes.select(node, F.col(start).alias("component")))
-    links = reliable_checkpoint(edges.select(node, group).where(F.col(group).isNotNull()).distinct())
-    for _ in range(MAX_ROUNDS):
-        group_min = reliable_checkpoint(
-            links.join(labels, node).groupBy(group).agg(F.min("component").alias("g_min")))
-        # One row per group: broadcast when small, so a group shared by a third of all
-        # items does not become one skewed join partition.
-        reach = links.join(broadcast_if_small(group_min), group).groupBy(node).agg(F.min("g_min").alias("reach"))
-        updated = labels.join(reach, node, "left").select(
-            node,
-            F.least(F.col("component"), F.coalesce(F.col("reach"), F.col("component"))).alias("component"),
-            (F.col("reach") < F.col("component")).alias("changed"),
-        )
-        updated = reliable_checkpoint(updated)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
+    ends = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    loops = ends.where("u = v").select("u", "v")
+    links = ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    links, before = _settled(links)
+    while True:
+        links, after = _settled(_small_star(_large_star(links)))
+        if after == before:
+            break
+        before = after
+    roots = links.select(F.col("v").alias("u"), "v").union(loops)
+    return links.union(roots).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+
+
+def _settled(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The written edges and a checksum of them, taken while they are written."""
+    seen = Observation()
+    mark = F.xxhash64("u", "v")
+    table = scratch_table(links.observe(
+        seen, F.count(F.lit(1)).alias("n"), F.sum(mark.cast("decimal(20,0)")).alias("s"), F.bit_xor(mark).alias("x")))
+    got = seen.get
+    return table, (got["n"], got["s"], got["x"])
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .where("u <> v").distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct()

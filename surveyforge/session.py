@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         cached.unpersist(blocking=False)
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet into the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, survives lost executors, takes less room and lets
+    later steps read single columns. The folder belongs to the application's checkpoints.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partition count for explicit repartitions: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
