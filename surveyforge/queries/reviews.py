@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from surveyforge import state
 from surveyforge.functions.labels import array_literal
-from surveyforge.operators.components import label_components
+from surveyforge.operators.components import connected_components
 from surveyforge.plans import freshness, reviews
 from surveyforge.queries.marts import fact_table, mart_column
 from surveyforge.plans.survey_load import LOAD_CTES_SQL
@@ -215,13 +215,15 @@ def orphan_review_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_title_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles grouped transitively through shared companies (latest critic summary)."""
-    p = latest_critic_profile(spark, tables_dir).select("id", "name", "companies")
-    nodes = p.select(F.struct("id", "name").alias("node"), F.col("id").alias("start"))
-    edges = p.select(F.struct("id", "name").alias("node"), F.explode("companies").alias("company"))
-    labels = label_components(edges, nodes, "node", "start", "company")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, "component")
-    return out.select(F.col("node.id").alias("id"), F.col("node.name").alias("name"), "component", "size")
+    titles = latest_critic_profile(spark, tables_dir).select(F.struct("id", "name").alias("node"), "companies")
+    members = titles.select("node", F.explode("companies").alias("company")).where("company IS NOT NULL")
+    first = members.groupBy("company").agg(F.min("node").alias("first"))
+    labels = connected_components(members.join(first, "company"), "node", "first")
+    # A component is known by its smallest title (id and name): two titles may share an id.
+    whole = titles.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = whole.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return whole.join(sizes, "component").select(
+        F.col("node.id").alias("id"), F.col("node.name").alias("name"), F.col("component.id").alias("component"), "size")
 
 
 def critic_info_flat_export(spark: SparkSession, tables_dir: str) -> DataFrame:
