@@ -14,7 +14,7 @@ Two texts link when their sets of five-word shingles have a Jaccard similarity o
 3. The rest are compared exactly on their whole texts.
 
 Texts with equal shingle sets are one node from the start. A block shared by many texts
-gives one pair with the smallest node for each of them, not all pairs. Most groups are
+gives one pair with its likeliest original for each of them, not all pairs. Most groups are
 connected by then; pairs across components that remain are compared in a second pass, which
 makes the components exact.
 """
@@ -186,23 +186,27 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     profiles = scratch_table(shingle_profiles(docs, id_col, text_col))
     nodes = scratch_table(profiles.where("n > 0").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
-    shared = scratch_table(_shared_blocks(docs, text_col, percent))
+    shared = _shared_blocks(docs, text_col, percent)
+    members = scratch_table(shared.select("key", F.explode(F.array("hub", "node")).alias("node")).distinct())
 
     def near(a: str, b: str) -> str:
         distance = f"aggregate(zip_with({a}.sketch, {b}.sketch, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
         return (f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND "
                 f"{100 + percent} * {distance} <= {100 - percent} * ({a}.n + {b}.n)")
 
-    # Texts that share many blocks meet in a sixteenth of them as well.
-    pairs = shared.where("hub <> node AND key % 16 = 0").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    # Texts that share many blocks meet in a sixteenth of them as well. The text that shares most
+    # blocks is the likeliest original of a group of copies: the others are compared with it.
+    spread = members.groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
+    some = members.where("key % 16 = 0").join(spread, "node")
+    hubs = some.groupBy("key").agg(F.max(F.struct("shared", "node"))["node"].alias("a"))
+    pairs = some.join(hubs, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
     pairs = (pairs.join(nodes.alias("x"), F.expr("a = x.node")).join(nodes.alias("y"), F.expr("b = y.node"))
              .where(near("x", "y")).select("a", "b"))
     links = scratch_table(_compared(pairs, nodes, docs, id_col, text_col, percent))
     joined = connected_components(links, "a", "b")
 
     # Blocks whose texts are still apart: every pair across components that the sketches allow.
-    labelled = shared.select("key", "node").union(shared.select("key", "hub")).distinct().join(joined, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    labelled = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
     open_ = scratch_table(labelled.join(apart.select("key"), "key", "left_semi").join(nodes, "node"))
     rest = (open_.alias("x").join(open_.alias("y"), F.expr(
