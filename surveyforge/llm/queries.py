@@ -2,12 +2,39 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveyforge.llm.jaccard_join import jaccard_components
-from surveyforge.session import read_table
+from surveyforge.llm.sharding import assign_shards
+from surveyforge.llm.warc import read_archive, write_archive
+from surveyforge.session import checkpoint_root, read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of near-duplicate texts of every document."""
     return jaccard_components(read_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard and slot, with equal row counts and the same mixture of sources."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return assign_shards(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, then list what the archive holds."""
+    path = f"{checkpoint_root(spark)}/archive-{uuid.uuid4().hex}"
+    write_archive(read_table(spark, tables_dir, "pages"), path)
+    page = lambda column: F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    records = read_archive(spark, path, payload=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+    # A revisit's length is that of the response with its digest.
+    sizes = records.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("size"))
+    return records.join(sizes, "payload_digest", "left").select(
+        "page_id", F.coalesce("payload_bytes", "size").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
