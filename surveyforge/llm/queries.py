@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyforge.llm.grid_links import vector_links
+from surveyforge.llm.hash_search import nearest
 from surveyforge.llm.jaccard_join import jaccard_components
 from surveyforge.llm.sharding import assign_shards
 from surveyforge.llm.warc import read_archive, write_archive
@@ -38,3 +40,13 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = records.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("size"))
     return records.join(sizes, "payload_digest", "left").select(
         "page_id", F.coalesce("payload_bytes", "size").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), every=50)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9 or more."""
+    return vector_links(read_table(spark, tables_dir, "embeddings"))
