@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from surveyforge.llm.grid_links import vector_links
 from surveyforge.llm.hash_search import nearest
 from surveyforge.llm.jaccard_join import jaccard_components
+from surveyforge.llm.packing import pack, word_tokenizer
 from surveyforge.llm.sharding import assign_shards
+from surveyforge.llm.toxicity import toxicity_scores
 from surveyforge.llm.warc import read_archive, write_archive
 from surveyforge.session import checkpoint_root, read_table
 
@@ -50,3 +52,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.9 or more."""
     return vector_links(read_table(spark, tables_dir, "embeddings"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels, chosen by a checksum of the id, stays unseen."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    return toxicity_scores(docs, labels, ~held_out).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 4,096 tokens."""
+    return pack(read_table(spark, tables_dir, "documents"), word_tokenizer(), with_ids=False)
