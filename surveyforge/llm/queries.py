@@ -11,6 +11,7 @@ from surveyforge.llm.grid_links import vector_links
 from surveyforge.llm.hash_search import nearest
 from surveyforge.llm.jaccard_join import jaccard_components
 from surveyforge.llm.packing import pack, word_tokenizer
+from surveyforge.llm.passages import repeated_passages
 from surveyforge.llm.sharding import assign_shards
 from surveyforge.llm.toxicity import toxicity_scores
 from surveyforge.llm.warc import read_archive, write_archive
@@ -66,3 +67,9 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 4,096 tokens."""
     return pack(read_table(spark, tables_dir, "documents"), word_tokenizer(), with_ids=False)
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages(read_table(spark, tables_dir, "documents")).select(
+        F.col("doc").alias("doc_id"), F.col("first_doc").alias("first_doc_id"), "start", "end", "words")
