@@ -38,7 +38,7 @@ BUFFER = 1 << 20
 
 
 def shingle_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc``, ``n`` (set size), ``node`` (fingerprint of the set) and ``sketch`` per row."""
+    """``doc``, ``mark`` (hash of the text), ``n`` (set size), ``node`` (fingerprint of the set) and ``sketch`` per row."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,11 +51,11 @@ def shingle_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             bits = np.packbits(sketch, axis=1).view(np.int64).ravel()
             ends = np.arange(0, len(bits) + 1, SKETCH_LONGS, dtype=np.int32)
             yield pa.record_batch(
-                [batch.column(0), pa.array(n), pa.array(node), pa.ListArray.from_arrays(pa.array(ends), pa.array(bits))],
-                ["doc", "n", "node", "sketch"])
+                [batch.column(0), batch.column(2), pa.array(n), pa.array(node), pa.ListArray.from_arrays(pa.array(ends), pa.array(bits))],
+                ["doc", "mark", "n", "node", "sketch"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(profile, f"doc {kind}, n long, node long, sketch array<long>")
+    return docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(profile, f"doc {kind}, mark long, n long, node long, sketch array<long>")
 
 
 def fingerprint(shingles: np.ndarray) -> np.int64:
@@ -175,7 +175,7 @@ def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str,
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """One row per input row: the id, ``n_shingles`` and ``component_id``.
+    """One row per input row: the id, ``n_shingles``, ``component_id`` and ``text_hash``.
 
     ``component_id`` is the smallest id reachable through links, the row's own included. A null
     or empty text, or one of white space only, has no shingles and links with nothing. Repeated
@@ -219,4 +219,20 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     least = own.where("n > 0").groupBy("component").agg(F.min("doc").alias("least"))
     return own.join(least, "component", "left").select(
         F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc")).alias("component_id"))
+        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc")).alias("component_id"), F.col("mark").alias("text_hash"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component: that with the smallest id.
+
+    Rows without any word stay, each id once. All columns stay.
+    """
+    found = jaccard_components(docs, id_col, text_col, percent)
+    first = found.where("n_shingles > 0").groupBy("component_id").agg(
+        F.min(F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col("text_hash").alias("mark"))).alias("kept"))
+    kept = first.select("kept.id", "kept.mark").union(
+        found.where("n_shingles = 0").select(id_col, "text_hash").distinct()).select(
+        F.col("id").alias("kept_id"), F.col("mark").alias("kept_mark"))
+    rows = docs.withColumn("own_mark", F.xxhash64(text_col))
+    same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col("own_mark") == F.col("kept_mark"))
+    return rows.join(kept, same).dropDuplicates([id_col, "own_mark"]).select(*docs.columns)

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from surveyforge.llm.grid_links import vector_links
 from surveyforge.llm.hash_search import nearest
 from surveyforge.llm.jaccard_join import jaccard_components
+from surveyforge.llm.mixing import mix, token_estimate
 from surveyforge.llm.packing import pack, word_tokenizer
+from surveyforge.llm.page_text import extract_text
 from surveyforge.llm.passages import repeated_passages
 from surveyforge.llm.sharding import assign_shards
 from surveyforge.llm.toxicity import toxicity_scores
 from surveyforge.llm.warc import read_archive, write_archive
 from surveyforge.session import checkpoint_root, read_table
 
+#: The broad crawl and the chosen sources, their languages, and the sources themselves.
+SOURCE_TREE = {"domain": "if(source = 'src0', 'crawl', 'chosen')", "lang": "lang", "source": "source"}
+#: Target shares of tokens. Languages and sources that are not named keep their own proportions.
+SOURCE_WEIGHTS = {"domain": {"crawl": 0.35, "chosen": 0.65}, "lang": {"en": 0.6}}
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of near-duplicate texts of every document."""
@@ -73,3 +80,16 @@ def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFram
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return repeated_passages(read_table(spark, tables_dir, "documents")).select(
         F.col("doc").alias("doc_id"), F.col("first_doc").alias("first_doc_id"), "start", "end", "words")
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(read_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn to the target mixture, a row for each time that one is used."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mix(docs, SOURCE_TREE, SOURCE_WEIGHTS).select(
+        "doc_id", F.expr(SOURCE_TREE["domain"]).alias("domain"), "lang", "source", "epoch", token_estimate().alias("tokens"))
