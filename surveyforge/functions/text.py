@@ -25,7 +25,7 @@ LIKERT_SCALE = (
 DECLINE_MARKER = "NO TO"
 
 # Response times are written like 2024-05-01T10:00:00Z, sometimes without zero padding.
-_RESPONSE_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z$"
+_RESPONSE_TIME = r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:[0-5]?\dZ\z"
 
 
 def null_if_token(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:

@@ -2,7 +2,7 @@
 
 ``assign_ids`` numbers rows 1, 2, ... in a total order without funnelling the
 data through one task: rows are range-partitioned on the order, sorted within
-each partition, checkpointed so the partitioning is fixed, and each partition's
+each partition, written once so the partitioning is fixed, and each partition's
 position is shifted by the sizes of the partitions before it (one count per
 partition comes back to the driver).
 """
@@ -14,76 +14,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyforge.session import reliable_checkpoint, shuffle_partitions
+from surveyforge.session import scratch_table, shuffle_partitions
 
 _POS = "__pos"
 _PART = "__part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits
-# Inputs up to this many rows are numbered with a single ordered window.
-SMALL_ROWS = 200_000
-# Inputs up to this many rows are numbered where they are collected (one small job).
-LOCAL_ROWS = 10_000
-
-
-def assign_ids(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    id_col: str,
-    start: int | Column = 0,
-    partitions: int | None = None,
-    small_rows: int = SMALL_ROWS,
-    local_rows: int = LOCAL_ROWS,
-) -> DataFrame:
+
+
+def assign_ids(df: DataFrame, order: Sequence[str | Column], id_col: str, start: int = 0,
+               partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based rank in ``order``.
 
-    ``order`` must be a total order over ``df`` (a key) for the ids to be
-    deterministic. Up to ``local_rows`` rows (a few new titles or questions)
-    are collected once and numbered in place. Otherwise the input is
-    checkpointed (it is usually an aggregate over a large table); at most
-    ``small_rows`` rows are then ranked by one window, larger inputs by range
-    partitions with per-partition offsets. The result is safe to reuse across
-    actions and survives lost executors.
+    ``order`` must be a total order over ``df`` (a key) for the ids to be deterministic. The input
+    is written once, as it is usually an aggregate over a large table. The result is safe to reuse
+    across actions and survives lost executors.
     """
-    spark = df.sparkSession
-    if not isinstance(start, Column) and all(isinstance(c, str) for c in order):
-        # A handful of new keys (a few titles or questions per upload): one job brings
-        # them back, bounded by the check, and they are numbered in place.
-        rows = df.limit(local_rows + 1).collect() if local_rows > 0 else [None]
-        if len(rows) <= local_rows:
-            def key(row):
-                return tuple((row[c] is not None, row[c]) for c in order)
-            ranked = [(*r, start + i + 1) for i, r in enumerate(sorted(rows, key=key))]
-            schema = df.schema.add(id_col, "long", False)
-            return spark.createDataFrame(ranked, schema)
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    # Inputs are usually aggregates over large tables: materialise them once.
-    base = reliable_checkpoint(df)
-    if base.limit(small_rows + 1).count() <= small_rows:
-        # Bounded by the check above, so one ordered partition is fine; a row number over
-        # a total order of checkpointed rows is the same on every evaluation.
-        rank = F.row_number().over(Window.orderBy(*order))
-        return base.withColumn(id_col, (start_col + rank).cast("long"))
-
-    n = partitions or shuffle_partitions(spark)
-    ranged = (
-        base.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    ranged = reliable_checkpoint(ranged)
+    n = partitions or shuffle_partitions(df.sparkSession)
+    return number_rows(scratch_table(df).repartitionByRange(n, *order).sortWithinPartitions(*order), id_col, start)
+
+
+def number_rows(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
+    """Add ``id_col`` = ``start`` + 1, 2, ... in the order of ``df``'s partitions and rows, without a shuffle."""
+    rows = scratch_table(df.withColumn(_POS, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
     # One count per partition comes back to the driver: bounded by the partition count.
-    counts = sorted((r[0], r[1]) for r in ranged.groupBy(part.alias(_PART)).count().collect())
-    offsets, running = [], 0
-    for p, c in counts:
+    offsets, running = [], start
+    for p, c in sorted((r[0], r[1]) for r in rows.groupBy(part.alias(_PART)).count().collect()):
         offsets.append((p, running))
         running += c
-    offsets_df = spark.createDataFrame(offsets, f"{_PART} long, __offset long")
+    offsets_df = df.sparkSession.createDataFrame(offsets, f"{_PART} long, __offset long")
     local = F.col(_POS).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    out = ranged.join(F.broadcast(offsets_df), part == F.col(_PART)).withColumn(
-        id_col, (start_col + F.col("__offset") + local + F.lit(1)).cast("long")
-    )
-    return out.drop(_POS, _PART, "__offset")
+    return rows.join(F.broadcast(offsets_df), part == F.col(_PART)).withColumn(
+        id_col, F.col("__offset") + local + F.lit(1)).drop(_POS, _PART, "__offset")
 
 
 def max_value(df: DataFrame, col: str) -> int:

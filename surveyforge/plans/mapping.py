@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyforge.session import broadcast_if_small
 
 UPLOAD = "run_ts"
 RESERVED_CATEGORIES = ("RespondentData", "SurveyData", "Attributes", "Emotions")
@@ -65,8 +64,8 @@ def question_info(mapping: DataFrame) -> DataFrame:
 
 def apply_question_mapping(questions: DataFrame, mapping: DataFrame) -> DataFrame:
     """Update-only merge of descriptions: a matched question takes the mapped text, even null."""
-    info = broadcast_if_small(question_info(mapping).select("question", "mapped_description",
-                                                            F.lit(True).alias("matched")))
+    info = question_info(mapping).select("question", "mapped_description",
+                                                            F.lit(True).alias("matched"))
     merged = questions.join(info, "question", "left")
     return merged.select(
         "survey",

@@ -25,11 +25,9 @@ from surveyforge.plans.mapping import (
     labelled_questions,
 )
 from surveyforge.plans.survey_load import EXPERIENCE_TEXT_KEY, SurveyState
-from surveyforge.session import broadcast_if_small, reliable_checkpoint
+from surveyforge.session import reliable_checkpoint
 
-# Most pivot columns a mart may get; more labels than this means the mapping is wrong.
-MAX_PIVOT_LABELS = 10_000
-FACT_KEYS = ("survey", "content_id", "timestamp", "experienceid")
+FACT_KEYS = ("survey", "content_id", "timestamp", "experienceid", "experienceid_2")
 
 
 @dataclass
@@ -46,9 +44,7 @@ def map_state(state: SurveyState, mapping: DataFrame) -> MappedState:
     """Apply the mapping uploads to the loaded questions and label every stored answer (null if unmapped)."""
     labelled = reliable_checkpoint(labelled_questions(state.questions, mapping))
     questions = apply_question_mapping(state.questions, mapping)
-    lookup = broadcast_if_small(
-        labelled.select("questionid", "category", "label", "questiondescription", F.lit(True).alias("mapped"))
-    )
+    lookup = labelled.select("questionid", "category", "label", "questiondescription", F.lit(True).alias("mapped"))
     answers = state.answers.join(lookup, "questionid", "left")
     return MappedState(state, questions, labelled, answers)
 
@@ -65,22 +61,28 @@ def answered_labels(ms: MappedState) -> dict[str, list[str]]:
     question table, in one job, without scanning the answers.
     """
     pairs = ms.labelled.where(F.col("category").isNotNull()).select("category", "label").distinct()
-    rows = pairs.limit(MAX_PIVOT_LABELS + 1).collect()
-    if len(rows) > MAX_PIVOT_LABELS:
-        raise ValueError(f"more than {MAX_PIVOT_LABELS} labels to pivot")
+    rows = pairs.collect()  # the labels are the marts' schema
     resp = sorted({r.label for r in rows if r.category == RESPONDENT_CATEGORY})
     score = sorted({r.category for r in rows if r.category not in RESERVED_CATEGORIES})
     flag = sorted({r.label for r in rows if r.category in FLAG_CATEGORIES})
     return {"respondent": resp, "score": score, "flag": flag}
 
 
+def label_names(labels: dict[str, list[str]]) -> dict[str, list[str]]:
+    """The column name of each label, free of the marts' key columns and of each other."""
+    score = column_names(labels["score"], taken=FACT_KEYS)
+    return {
+        "respondent": column_names(labels["respondent"], taken=("id",)),
+        "score": score,
+        "flag": column_names(labels["flag"], "_bool", taken=(*FACT_KEYS, *score)),
+    }
+
+
 def mart_column_names(ms: MappedState) -> DataFrame:
     """Family, label, 1-based ordinal and the column name each label gets."""
     labels = answered_labels(ms)
-    rows = []
-    for family, suffix in (("respondent", ""), ("score", ""), ("flag", "_bool")):
-        names = column_names(labels[family], suffix)
-        rows += [(family, label, i + 1, name) for i, (label, name) in enumerate(zip(labels[family], names))]
+    rows = [(family, label, i, name) for family, names in label_names(labels).items()
+            for i, (label, name) in enumerate(zip(labels[family], names, strict=True), 1)]
     spark = ms.answers.sparkSession
     return spark.createDataFrame(rows, "family string, label string, ordinal int, column_name string")
 
@@ -88,8 +90,8 @@ def mart_column_names(ms: MappedState) -> DataFrame:
 def fact_experience(ms: MappedState) -> DataFrame:
     """One row per experience: mean Likert score per scored category, 0/1 flag per attribute or emotion."""
     labels = answered_labels(ms)
-    score_names = column_names(labels["score"])
-    flag_names = column_names(labels["flag"], "_bool", taken=(*FACT_KEYS, "experienceid_2", *score_names))
+    names = label_names(labels)
+    score_names, flag_names = names["score"], names["flag"]
     category, label = F.col("category"), F.col("label")
     score = likert_score(F.col("answer"))
     is_flag = category.isin(list(FLAG_CATEGORIES))
@@ -108,8 +110,8 @@ def fact_experience(ms: MappedState) -> DataFrame:
 
 def dim_respondents(ms: MappedState) -> DataFrame:
     """One row per experience with a respondent-data answer; one text column per description."""
-    labels = answered_labels(ms)["respondent"]
-    names = column_names(labels, taken=("id",))
+    every = answered_labels(ms)
+    labels, names = every["respondent"], label_names(every)["respondent"]
     resp = ms.answers.where(F.col("category") == RESPONDENT_CATEGORY)
     aggs = []
     for lab, name in zip(labels, names):

@@ -5,10 +5,8 @@ narrow ``from_json`` over the landing rows with an explicit schema (only the
 fields the histories keep), so it needs no shuffle; the four histories are
 projections and ``posexplode``s of the same parsed row.
 
-Row ids: files are numbered densely in (run, path) order by
-:func:`surveyforge.operators.keys.assign_ids` over the path column alone (the
-bodies never move for it), and an element's id is ``file_no * 2**16 + position``.
-Positions past 65,535 in one document abort the job rather than collide.
+Row ids: files are numbered where they lie, from one count per partition, and an
+element's id is its file's number and its position there.
 """
 
 from __future__ import annotations
@@ -21,8 +19,7 @@ from pyspark.sql import types as T
 
 from surveyforge.functions.labels import extract_labels, first_entry
 from surveyforge.functions.text import epoch_seconds_to_utc
-from surveyforge.operators.keys import assign_ids
-from surveyforge.session import broadcast_if_small, reliable_checkpoint
+from surveyforge.operators.keys import number_rows
 
 _LABELS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 DOCUMENT_SCHEMA = T.StructType([
@@ -58,37 +55,42 @@ DOCUMENT_SCHEMA = T.StructType([
 ])
 CRITIC_REVIEW_SCHEMA = "array<struct<score:string, language:string, publishedDate:string, snippet:string, " \
                        "externalUrl:string>>"
+# A JSON number outside of texts, with all that stands before it since the last one.
+_NUMBER = (r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)')
 FEEDS = ("opencritic_info", "opencritic_reviews", "steam_info", "steam_reviews")
-_POS_BITS = 16
+# Row ids are the file's number and the element's place in it; an array holds fewer elements than this.
+_POS_BITS = 32
 
 
 def documents(files: DataFrame) -> DataFrame:
     """Parse the non-null bodies of a landing listing (path, run_ts, body, ...).
 
     Columns: path, run_ts, landed_at, doc (parsed struct). Malformed JSON, or a
-    document without id or name, fails the job.
+    document without id or name, fails the job. Numbers keep the text they are
+    written in (87.50 stays 87.50): they are quoted before the JSON is parsed.
     """
+    as_text = T.StructType([T.StructField("id", T.StringType()), *DOCUMENT_SCHEMA.fields[1:]])
+    body = F.regexp_replace("body", F.lit(_NUMBER), F.lit('$1"$2"'))
     parsed = files.where(F.col("body").isNotNull()).select(
         "path",
         F.col("run_ts").cast("timestamp_ntz").alias("run_ts"),
         *(["landed_at"] if "landed_at" in files.columns else []),
-        F.from_json("body", DOCUMENT_SCHEMA, {"mode": "FAILFAST"}).alias("doc"),
-    )
+        F.from_json(body, as_text, {"mode": "FAILFAST"}).alias("doc"),
+    ).withColumn("doc", F.when(F.col("doc").isNotNull(), F.struct(
+        F.col("doc.id").try_cast("long").alias("id"), *[F.col(f"doc.{f.name}") for f in DOCUMENT_SCHEMA.fields[1:]])))
     bad = F.col("doc").isNull() | F.col("doc.id").isNull() | F.col("doc.name").isNull()
     checked = F.when(bad, F.raise_error(F.concat(F.lit("unusable review document: "), F.col("path"))))
     return parsed.withColumn("doc", F.coalesce(checked.cast(DOCUMENT_SCHEMA), F.col("doc")))
 
 
 def number_files(docs: DataFrame, start: int = 0) -> DataFrame:
-    """Add ``file_no``: dense rank of (run_ts, path), after ``start``."""
-    numbered = assign_ids(docs.select("run_ts", "path"), ["run_ts", "path"], "file_no", start=start)
-    return docs.join(broadcast_if_small(numbered.select("path", "file_no")), "path")
+    """Write the parsed documents once, each with its number ``file_no`` after ``start``."""
+    return number_rows(docs, "file_no", start)
 
 
 def _element_id(pos: Column) -> Column:
-    too_many = F.raise_error(F.lit("more than 65535 elements in one review document"))
-    checked = F.when(pos >= F.lit(1 << _POS_BITS), too_many.cast("long")).otherwise(pos.cast("long"))
-    return F.shiftleft(F.col("file_no"), _POS_BITS) + checked
+    return F.shiftleft(F.col("file_no"), _POS_BITS) + pos
 
 
 def critic_info(docs: DataFrame) -> DataFrame:
@@ -129,9 +131,9 @@ def critic_reviews(docs: DataFrame) -> DataFrame:
 
 
 def store_info(docs: DataFrame) -> DataFrame:
-    """One row per document whose storefront map has an entry; only the first key counts."""
+    """One row per document whose storefront map has an entry, even a null one; only the first key counts."""
     entry = first_entry(F.col("doc.steam_info"))
-    d = docs.select("file_no", "run_ts", "path", "doc.id", "doc.name", entry.alias("e")).where(F.col("e").isNotNull())
+    d = docs.where(F.size("doc.steam_info") > 0).select("file_no", "run_ts", "path", "doc.id", "doc.name", entry.alias("e"))
     return d.select(
         F.shiftleft(F.col("file_no"), _POS_BITS).alias("steam_info_id"),
         "id", "name",
@@ -184,7 +186,7 @@ class ReviewHistories:
 
 def build_histories(files: DataFrame) -> ReviewHistories:
     """Flatten every fetched document into the four histories (batch form of the append-only load)."""
-    docs = reliable_checkpoint(number_files(documents(files)))
+    docs = number_files(documents(files))
     return ReviewHistories(
         docs, critic_info(docs), critic_reviews(docs), store_info(docs), store_reviews(docs, True)
     )

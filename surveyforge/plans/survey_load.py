@@ -31,15 +31,13 @@ from pyspark.sql import functions as F
 
 from surveyforge.functions.text import NULL_TOKENS, null_if_token, parse_response_time
 from surveyforge.operators.keys import assign_ids, max_value
-from surveyforge.session import broadcast_if_small, reliable_checkpoint, shuffle_partitions
+from surveyforge.session import scratch_table, shuffle_partitions
 
 IDENTITY = ("RespondentID", "Timestamp", "Content", "Survey")
 UPLOAD = "run_ts"
 # Natural key of an experience while titles are still text.
 EXPERIENCE_TEXT_KEY = ("respondentid", "timestamp", "survey", "content")
 EXPERIENCE_KEY = ("respondentid", "timestamp", "survey", "contentid")
-# Bound on uploads whose ids are inlined into a filter; beyond it a broadcast semi join is used.
-_INLINE_UPLOADS = 10_000
 
 
 def question_columns(wide: DataFrame) -> list[str]:
@@ -147,21 +145,9 @@ def stage_long(wide: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> tuple[Da
     return lines, staged
 
 
-def collect_gate(gate: DataFrame) -> DataFrame:
-    """Compute the gate once: it has one row per upload, so it comes back whole and is rebuilt locally."""
-    rows = gate.limit(_INLINE_UPLOADS + 1).collect()
-    if len(rows) > _INLINE_UPLOADS:
-        return reliable_checkpoint(gate)
-    return gate.sparkSession.createDataFrame(rows, gate.schema)
-
-
 def keep_uploads(df: DataFrame, gate: DataFrame) -> DataFrame:
-    """Rows of accepted uploads only. Upload ids are few, so they are inlined into the filter."""
-    accepted = gate.where("accepted").select(UPLOAD)
-    runs = [r[0] for r in accepted.limit(_INLINE_UPLOADS + 1).collect()]
-    if len(runs) <= _INLINE_UPLOADS:
-        return df.where(F.col(UPLOAD).isin(runs)) if runs else df.where(F.lit(False))
-    return df.join(F.broadcast(accepted), UPLOAD, "left_semi")
+    """Rows of accepted uploads only."""
+    return df.join(gate.where("accepted").select(UPLOAD), UPLOAD, "left_semi")
 
 
 @dataclass
@@ -181,7 +167,7 @@ class SurveyState:
 def load_state(wide: DataFrame, known_content: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> SurveyState:
     """Closed-form result of loading all uploads of ``wide`` in ``run_ts`` order."""
     lines, staged_all = stage_long(wide, tokens)
-    gate = collect_gate(gate_from(lines, staged_all))
+    gate = scratch_table(gate_from(lines, staged_all))
     staged = keep_uploads(staged_all, gate)
 
     # Titles: known ones keep their ids; unseen texts are numbered after the largest known id.
@@ -206,14 +192,14 @@ def load_state(wide: DataFrame, known_content: DataFrame, tokens: Sequence[str]
         F.min_by("answer", UPLOAD).alias("answer"), F.min(UPLOAD).alias("first_run")
     )
     exp_first = stored.groupBy(*EXPERIENCE_TEXT_KEY).agg(F.min("first_run").alias("first_run"))
-    exp_first = exp_first.join(broadcast_if_small(content), "content")
+    exp_first = exp_first.join(content, "content")
     experiences = assign_ids(exp_first, ["first_run", *EXPERIENCE_KEY], "experienceid").select(
         "experienceid", *EXPERIENCE_KEY, "content", "first_run"
     )
 
     answers = stored.join(
         experiences.select(*EXPERIENCE_TEXT_KEY, "contentid", "experienceid"), list(EXPERIENCE_TEXT_KEY)
-    ).join(broadcast_if_small(questions.select("survey", "question", "questionid")), ["survey", "question"])
+    ).join(questions.select("survey", "question", "questionid"), ["survey", "question"])
     answers = answers.select(
         "experienceid", "questionid", "respondentid", "timestamp", "survey", "contentid", "content",
         "question", "answer", "first_run",

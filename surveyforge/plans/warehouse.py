@@ -10,9 +10,9 @@ Layout under ``root``::
 An upload is merged against the committed state: it inserts only unseen keys,
 new ids continuing from each table's maximum in binary order of the key, exactly
 like the closed form in :mod:`surveyforge.plans.survey_load`. Its rows for all
-five tables are written into the ``load_run=<run>`` partition of each table
-(overwriting any partial attempt), and the commit marker is written last.
-Readers only see partitions with a marker, so an upload's five tables appear
+five tables are written into a partition of each table that belongs to this attempt,
+and the commit marker, which names it, is written last. Readers only see partitions
+that a marker names, so an upload's five tables appear
 together or not at all; a restart skips committed uploads and redoes the rest.
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -35,7 +36,7 @@ from surveyforge.plans.survey_load import (
     question_columns,
     unpivot_answers,
 )
-from surveyforge.session import broadcast_if_small, reliable_checkpoint
+from surveyforge.session import reliable_checkpoint
 from surveyforge.sources.sinks import path_exists, read_text_file, write_text_file
 
 SCHEMAS = {
@@ -52,8 +53,8 @@ ID_COLUMNS = {"content": "contentid", "survey": "surveyid", "surveyquestions": "
 
 
 def run_label(run_ts: datetime) -> str:
-    """Folder-safe name of an upload (no colons): 20240108T000000."""
-    return run_ts.strftime("%Y%m%dT%H%M%S")
+    """Folder-safe name of an upload (no colons): 20240108T000000, with microseconds if there are any."""
+    return run_ts.strftime("%Y%m%dT%H%M%S.%f").removesuffix(".000000")
 
 
 class SurveyWarehouse:
@@ -93,15 +94,19 @@ class SurveyWarehouse:
                 top[name] = max(top[name], int(recorded.get(name, 0)))
         return top
 
-    def _commit(self, label: str, max_ids: dict[str, int]) -> None:
-        write_text_file(self.spark, self._marker(label), json.dumps(max_ids))
+    def _commit(self, label: str, part: str, max_ids: dict[str, int]) -> None:
+        write_text_file(self.spark, self._marker(label), json.dumps(max_ids | {"part": part}))
+
+    def _parts(self) -> list[str]:
+        """The partition that holds each committed upload's rows."""
+        return [json.loads(read_text_file(self.spark, self._marker(label)))["part"] for label in self.committed()]
 
     def table(self, name: str) -> DataFrame:
         """Committed rows of one table (partitions without a commit marker are ignored)."""
         path = os.path.join(self.root, name)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], SCHEMAS[name])
-        done = self.committed()
+        done = self._parts()
         df = self.spark.read.schema(SCHEMAS[name] + ", load_run STRING").parquet(path)
         return df.where(F.col("load_run").isin(done)).drop("load_run")
 
@@ -115,7 +120,7 @@ class SurveyWarehouse:
             self._write(name, self.spark.createDataFrame([], SCHEMAS[name]), INITIAL_RUN)
         maxima = {name: 0 for name in ID_COLUMNS}
         maxima["content"] = max_value(seed, "contentid")
-        self._commit(INITIAL_RUN, maxima)
+        self._commit(INITIAL_RUN, INITIAL_RUN, maxima)
 
     def _write(self, name: str, df: DataFrame, label: str) -> None:
         out = df.withColumn("load_run", F.lit(label))
@@ -153,7 +158,7 @@ class SurveyWarehouse:
         all_questions = questions.select("survey", "question", "questionid").unionByName(
             new_questions.select("survey", "question", "questionid"))
 
-        keyed = long.join(broadcast_if_small(reliable_checkpoint(all_titles)), "content")
+        keyed = long.join(reliable_checkpoint(all_titles), "content")
         experiences = self.table("experience")
         exp_keys = keyed.select(*EXPERIENCE_KEY).distinct()
         new_exps = exp_keys.join(experiences.select(*EXPERIENCE_KEY), list(EXPERIENCE_KEY), "left_anti")
@@ -164,24 +169,26 @@ class SurveyWarehouse:
         # The gate guarantees one answer per cell within an upload; exact repeats collapse.
         cells = keyed.groupBy(*EXPERIENCE_KEY, "question").agg(F.min("answer").alias("answer"))
         cells = cells.join(all_exps, list(EXPERIENCE_KEY)).join(
-            broadcast_if_small(reliable_checkpoint(all_questions)), ["survey", "question"])
+            reliable_checkpoint(all_questions), ["survey", "question"])
         answers = self.table("surveyanswers")
         new_answers = cells.select("answer", "experienceid", "questionid").join(
             answers.select("experienceid", "questionid"), ["experienceid", "questionid"], "left_anti")
         # Cut the lineage to the table being appended to before writing into it.
         new_answers = reliable_checkpoint(new_answers)
 
-        self._write("content", new_titles.select("contentid", "content"), label)
-        self._write("survey", new_surveys.select("surveyid", "survey"), label)
+        # Each attempt has a partition of its own, so rows of one that failed never come back.
+        part = f"{label}-{uuid.uuid4().hex}"
+        self._write("content", new_titles.select("contentid", "content"), part)
+        self._write("survey", new_surveys.select("surveyid", "survey"), part)
         self._write("surveyquestions", new_questions.select(
-            "survey", "questionid", "question", F.lit(None).cast("string").alias("questiondescription")), label)
-        self._write("experience", new_exps.select("experienceid", *EXPERIENCE_KEY), label)
-        self._write("surveyanswers", new_answers, label)
+            "survey", "questionid", "question", F.lit(None).cast("string").alias("questiondescription")), part)
+        self._write("experience", new_exps.select("experienceid", *EXPERIENCE_KEY), part)
+        self._write("surveyanswers", new_answers, part)
         # Maxima of the new rows only (they all lie above the previous maxima).
         new_rows = {"content": new_titles, "survey": new_surveys, "surveyquestions": new_questions,
                     "experience": new_exps}
         maxima = {name: max(top[name], max_value(df, ID_COLUMNS[name])) for name, df in new_rows.items()}
-        self._commit(label, maxima)
+        self._commit(label, part, maxima)
         return True
 
     def load_uploads(self, uploads: Iterable[tuple[datetime, DataFrame]]) -> list[tuple[datetime, bool]]:
@@ -193,7 +200,7 @@ class SurveyWarehouse:
         exps = self.table("experience")
         qs = self.table("surveyquestions").select("questionid", "question")
         a = self.table("surveyanswers")
-        return a.join(exps, "experienceid").join(broadcast_if_small(qs), "questionid").select(
+        return a.join(exps, "experienceid").join(qs, "questionid").select(
             "experienceid", "questionid", "respondentid", "timestamp", "survey", "contentid", "question", "answer"
         )
 
@@ -207,7 +214,8 @@ def upload_folders(spark: SparkSession, landing: str) -> list[tuple[datetime, st
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("run="):
-            out.append((datetime.strptime(name[4:], "%Y%m%dT%H%M%S"), os.path.join(landing, name)))
+            out.append((datetime.strptime(name[4:], "%Y%m%dT%H%M%S.%f" if "." in name else "%Y%m%dT%H%M%S"),
+                        os.path.join(landing, name)))
     return sorted(out)
 
 

@@ -10,7 +10,7 @@ from surveyforge.plans import marts
 from surveyforge.plans.quality import labelled_validation_report as _labelled_report
 from surveyforge.plans.survey_load import LOAD_CTES_SQL
 from surveyforge.queries.survey import mapped_state, survey_state
-from surveyforge.session import broadcast_if_small, read_table, reliable_checkpoint
+from surveyforge.session import read_table, reliable_checkpoint
 
 def mart_column(df: DataFrame, name: str, dtype: str = "double"):
     """A data-dependent mart column, or an all-null one when no answer produced that label."""
@@ -83,7 +83,7 @@ def top_titles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Window.partitionBy("category").orderBy(F.col("mean_score").desc(), F.col("contentid").asc())
     # row_number with a constant limit is planned as a per-partition group limit before the shuffle.
     ranked = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_TITLES)
-    titles = broadcast_if_small(survey_state(spark, tables_dir).content)
+    titles = survey_state(spark, tables_dir).content
     return ranked.join(titles, "contentid").select(
         "category", F.col("rank").cast("int"), "contentid", "content", "mean_score", "experiences"
     )
@@ -313,7 +313,7 @@ def mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         ms.labelled.select("questionid"), "questionid", "left_anti")
     counts = ms.survey.answers.groupBy("questionid").agg(
         F.count(F.lit(1)).alias("answers"), F.count_distinct("experienceid").alias("experiences"))
-    return broadcast_if_small(unmapped).join(counts, "questionid").select(
+    return unmapped.join(counts, "questionid").select(
         "survey", "question", "answers", "experiences")
 
 
@@ -330,7 +330,7 @@ def title_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("experiences"), F.avg("enjoyment").cast("double").alias("mean_enjoyment"))
     profile = qr.dim_content(spark, tables_dir).groupBy("content_id").agg(
         F.max_by(F.struct("medianscore", "opencritic_tier", "percentrecommended"), "name").alias("p"))
-    titles = broadcast_if_small(survey_state(spark, tables_dir).content)
+    titles = survey_state(spark, tables_dir).content
     out = per_title.join(profile, "content_id", "left").join(
         titles, per_title["content_id"] == titles["contentid"], "left")
     return out.select(

@@ -16,7 +16,7 @@ from surveyforge.plans import freshness, reviews
 from surveyforge.queries.marts import fact_table, mart_column
 from surveyforge.plans.survey_load import LOAD_CTES_SQL
 from surveyforge.queries.survey import survey_state
-from surveyforge.session import broadcast_if_small, checkpoint_root, read_table
+from surveyforge.session import checkpoint_root, read_table
 from surveyforge.sources.sinks import export_worklist, write_flat_csv
 from surveyforge.sources.landing import run_files
 
@@ -208,7 +208,7 @@ def run_batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_review_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review files naming a title (id and name together) that the warehouse does not know."""
     docs = histories(spark, tables_dir).docs.select("path", F.col("doc.id").alias("id"), F.col("doc.name").alias("name"))
-    titles = broadcast_if_small(survey_state(spark, tables_dir).content)
+    titles = survey_state(spark, tables_dir).content
     cond = (docs["id"] == titles["contentid"]) & (docs["name"] == titles["content"])
     return docs.join(titles, cond, "left_anti")
 
@@ -271,7 +271,7 @@ def unprofiled_surveyed_titles(spark: SparkSession, tables_dir: str) -> DataFram
     fact = fact_table(spark, tables_dir).groupBy("content_id").agg(F.count(F.lit(1)).alias("experiences"))
     profiled = dim_content(spark, tables_dir).select("content_id")
     missing = fact.join(profiled, "content_id", "left_anti")
-    titles = broadcast_if_small(survey_state(spark, tables_dir).content)
+    titles = survey_state(spark, tables_dir).content
     return missing.join(titles, missing["content_id"] == titles["contentid"]).select(
         "content_id", "content", "experiences"
     )
@@ -284,7 +284,7 @@ def genre_enjoyment(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("genre").isNotNull()).distinct()
     fact = fact_table(spark, tables_dir)
     fact = fact.select("content_id", mart_column(fact, "enjoyment")).where(F.col("enjoyment").isNotNull())
-    joined = fact.join(broadcast_if_small(genres), "content_id")
+    joined = fact.join(genres, "content_id")
     return joined.groupBy("genre").agg(
         F.count(F.lit(1)).alias("experiences"), F.count_distinct("content_id").alias("titles"),
         F.avg("enjoyment").cast("double").alias("mean_enjoyment"),

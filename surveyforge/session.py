@@ -1,4 +1,4 @@
-"""Session-level helpers: table loading, checkpoint location and size-checked broadcasts.
+"""Session-level helpers: table loading, checkpoint location and tables written once.
 
 Every job receives the caller's ``SparkSession`` and never relies on builder-time
 settings, so these helpers read what they need from the live session.
@@ -12,12 +12,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a derived lookup side may have before a join stops
-# broadcasting it and falls back to a shuffle join. Lookup tables here are
-# titles, surveys, questions and uploads, which stay far below this.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,15 +68,3 @@ def scratch_table(df: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partition count for explicit repartitions: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it provably holds at most ``max_rows`` rows.
-
-    The count runs on ``df``'s own plan, so call this on sides that are already
-    materialised (checkpointed) or cheap to count. Beyond the limit the hint is
-    omitted and Spark plans a shuffle join, with AQE splitting skewed partitions.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -2,12 +2,12 @@
 
 Building the normalised tables runs a few checkpointing jobs. Reports over the
 same input folder reuse the checkpointed state instead of rebuilding it, the way
-a team would query loaded tables rather than reload them per report.
+a team would query loaded tables rather than reload them per report. A changed
+input file makes the next report build the state anew.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from typing import Any
 
@@ -17,7 +17,20 @@ _CACHE: dict[tuple, Any] = {}
 
 
 def _key(kind: str, spark: SparkSession, tables_dir: str) -> tuple:
-    return kind, spark.sparkContext.applicationId, os.path.abspath(tables_dir)
+    return kind, spark.sparkContext.applicationId, tables_dir, _content(spark, tables_dir)
+
+
+def _content(spark: SparkSession, tables_dir: str) -> int:
+    """Changes with the names, sizes and times of the tables' files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    files, seen = fs.listFiles(path, True), []
+    while files.hasNext():
+        f = files.next()
+        seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(seen)))
 
 
 def memo(kind: str, spark: SparkSession, tables_dir: str, build: Callable[[], Any]) -> Any:

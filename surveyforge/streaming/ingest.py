@@ -1,7 +1,8 @@
 """Structured Streaming ingestion of landing folders.
 
-* Survey uploads: each file is one upload; every micro-batch merges its uploads
-  into the on-disk warehouse in run order through
+* Survey uploads: each upload is a folder of files, and a file in ``ready`` that
+  names the folder is written last. Every micro-batch merges the uploads that
+  became ready into the on-disk warehouse in run order through
   :class:`surveyforge.plans.warehouse.SurveyWarehouse`, which commits an upload's
   five tables together and skips uploads already committed (so a replayed
   micro-batch changes nothing).
@@ -43,16 +44,22 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 
 def stream_survey_uploads(spark: SparkSession, landing: str, schema: T.StructType, root: str, checkpoint: str,
                           known_content: DataFrame) -> SurveyWarehouse:
-    """Load new upload files under ``landing`` (one upload per file) into the warehouse at ``root``."""
+    """Load the uploads under ``landing`` that became ready into the warehouse at ``root``.
+
+    An upload is a folder of Parquet files. It is read as a whole once ``landing/ready`` has a text
+    file that holds the folder's name.
+    """
     wh = SurveyWarehouse(spark, root)
     wh.initialise(known_content)
-    uploads = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    uploads = spark.readStream.text(os.path.join(landing, "ready"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch holds few uploads; merge them oldest first.
-        runs = sorted(r[0] for r in batch.select("run_ts").distinct().collect())
-        for run in runs:
-            wh.load_upload(batch.where(F.col("run_ts") == ntz_literal(run)), run)
+        found = []
+        for (name,) in batch.distinct().collect():  # a row per upload
+            upload = spark.read.schema(schema).parquet(os.path.join(landing, name))
+            found += [(run, name, upload) for (run,) in upload.select("run_ts").distinct().collect()]
+        for run, _, upload in sorted(found, key=lambda x: x[:2]):
+            wh.load_upload(upload.where(F.col("run_ts") == ntz_literal(run)), run)
 
     _run(uploads, checkpoint, handle)
     return wh

@@ -149,14 +149,11 @@ def test_flat_export_reads_back_as_lists(spark, tables):
 
 def test_assign_ids_ranks_across_partitions(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"), (F.col("id") % 3).alias("g"))
-    local = assign_ids(df, ["g", "k"], "rid").collect()
-    window = assign_ids(df, ["g", "k"], "rid", local_rows=0).collect()
-    large = assign_ids(df.repartition(7), ["g", "k"], "rid", start=10, partitions=5, small_rows=0,
-                       local_rows=0).collect()
+    few = assign_ids(df, ["g", "k"], "rid").collect()
+    many = assign_ids(df.repartition(7), ["g", "k"], "rid", start=10, partitions=5).collect()
     expected = {(g, k): i + 1 for i, (g, k) in enumerate(sorted((r.g, r.k) for r in df.collect()))}
-    assert {(r.g, r.k): r.rid for r in local} == expected
-    assert {(r.g, r.k): r.rid for r in window} == expected
-    assert {(r.g, r.k): r.rid for r in large} == {k: v + 10 for k, v in expected.items()}
+    assert {(r.g, r.k): r.rid for r in few} == expected
+    assert {(r.g, r.k): r.rid for r in many} == {k: v + 10 for k, v in expected.items()}
 
 
 def test_incremental_loader_matches_closed_form_and_resumes(spark, scratch_dir):
