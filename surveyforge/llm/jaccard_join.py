@@ -175,9 +175,10 @@ def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str,
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """One row per input row: the id, ``n_shingles``, ``component_id`` and ``text_hash``.
+    """One row per input row: the id, ``n_shingles``, ``component_id``, ``text_hash`` and ``component_key``.
 
-    ``component_id`` is the smallest id reachable through links, the row's own included. A null
+    ``component_id`` is the smallest id reachable through links, the row's own included. Where an id
+    has several texts, only ``component_key`` tells their components apart. A null
     or empty text, or one of white space only, has no shingles and links with nothing. Repeated
     rows and equal texts stay as rows of one component. A row with a null id takes part; its
     component has the smallest id that is not null. Other columns are ignored. An empty table
@@ -219,7 +220,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     least = own.where("n > 0").groupBy("component").agg(F.min("doc").alias("least"))
     return own.join(least, "component", "left").select(
         F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc")).alias("component_id"), F.col("mark").alias("text_hash"))
+        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc")).alias("component_id"), F.col("mark").alias("text_hash"),
+        F.col("component").alias("component_key"))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -228,7 +230,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Rows without any word stay, each id once. All columns stay.
     """
     found = jaccard_components(docs, id_col, text_col, percent)
-    first = found.where("n_shingles > 0").groupBy("component_id").agg(
+    first = found.where("n_shingles > 0").groupBy("component_key").agg(
         F.min(F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col("text_hash").alias("mark"))).alias("kept"))
     kept = first.select("kept.id", "kept.mark").union(
         found.where("n_shingles = 0").select(id_col, "text_hash").distinct()).select(
