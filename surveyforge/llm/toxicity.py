@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyforge.llm.words import mix, slices, text_buffer, word_hashes
-from surveyforge.session import scratch_table
 
 ORDER = 6
 #: Sequences share a table of this many places, so a model's size is bounded at any corpus size.
@@ -213,21 +212,25 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", curve_rows: int = 20_000) -> DataFrame:
+                    label_col: str = "toxic", label_rows: int = 500_000, curve_rows: int = 20_000) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher: likelier toxic) and ``predicted`` (1 from 0.5 on).
 
-    ``learn`` is a condition on ``id_col`` that says whose labels may be used. A fifth of those
-    texts, ``curve_rows`` at most, fit the curve; all others are counted. Null labels and ids
+    ``learn`` is a condition on ``id_col`` that says whose labels may be used. If there are more than
+    ``label_rows`` labels, an even sample of about that many is used, so that they can be sent to every
+    task and no text moves. A fifth of those texts, about ``curve_rows`` at most, fit the curve; all
+    others are counted. Null labels and ids
     without a text are ignored. A null or empty text scores like one without any toxic word.
     Without any label of either class, all texts score 0. Own columns called ``score`` or
     ``predicted`` are replaced, all others kept.
     """
     spark = docs.sparkSession
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("labelled")).agg(
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("labelled")).agg(
         F.max(F.col(label_col).cast("int")).alias("label"))
+    rows = max(1, known.count())
+    chance = lambda salt: F.pmod(F.xxhash64(F.lit(salt), "labelled"), F.lit(1 << 20)) / float(1 << 20)
+    known = known.where(chance(1) < label_rows / rows).withColumn("fold", F.floor(chance(2) * 5))
     texts = docs.where(learn).select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text"))
-    fold = F.pmod(F.xxhash64("labelled"), F.lit(5))
-    known = texts.join(known, "labelled").select("text", "label", fold.alias("fold"))
+    known = texts.join(F.broadcast(known), "labelled")
     packed = count_sequences(known.where("fold > 0"), "text", "label").collect()  # bounded by the table's size
     codes = np.concatenate([np.frombuffer(r.codes, np.uint64) for r in packed] or [np.zeros(0, np.uint64)])
     counts = np.concatenate([np.frombuffer(r.counts, np.int64).reshape(-1, 2) for r in packed] or [np.zeros((0, 2), np.int64)])
@@ -241,7 +244,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, id_col: s
             found = models.value.features(batch.column(0))
             yield pa.record_batch([pa.array(list(found), pa.list_(pa.float64())), batch.column(1)], ["x", "y"])
 
-    seen = known.where("fold = 0").orderBy(F.xxhash64("text")).limit(curve_rows).select("text", "label")
+    seen = known.where((F.col("fold") == 0) & (chance(3) < 5 * curve_rows / min(rows, label_rows))).select("text", "label")
     rows = seen.mapInArrow(describe, "x array<double>, y int").collect()
     weights = _fit_curve(np.array([r.x for r in rows]).reshape(-1, FEATURES), np.array([r.y for r in rows], float))
 
