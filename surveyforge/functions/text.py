@@ -54,16 +54,6 @@ def parse_response_time(text: Column) -> Column:
     return F.when(text.rlike(_RESPONSE_TIME), F.try_make_timestamp_ntz(*parts))
 
 
-def composite_key(*cols: Column) -> Column:
-    """Display key: values joined by ``_``, nulls skipped. Never used to join."""
-    return F.concat_ws("_", *cols)
-
-
-def utc_wall_time(ts: Column, zone: str) -> Column:
-    """Express a wall time of ``zone`` as the UTC wall time of the same instant."""
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
-
-
 def format_run_time(ts: Column) -> Column:
     """Run time as ISO seconds, e.g. 2024-06-30T00:00:00."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")

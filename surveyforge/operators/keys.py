@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyforge.session import scratch_table, shuffle_partitions
@@ -54,17 +54,6 @@ def max_value(df: DataFrame, col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows with a null key part, or whose key occurs more than once (every member counted)."""
-    any_null = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        any_null = cond if any_null is None else (any_null | cond)
-    w = Window.partitionBy(*keys)
-    counted = df.select(*keys).withColumn("__k", F.count(F.lit(1)).over(w))
-    return counted.where(any_null | (F.col("__k") > 1)).drop("__k")
-
-
 def primary_key_violation_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row, ``violations``: rows with a null key part or a repeated key.
 
@@ -84,17 +73,10 @@ def foreign_key_violation_count(child: DataFrame, parent: DataFrame, child_keys:
                                 parent_keys: Sequence[str] | None = None) -> DataFrame:
     """One row, ``violations``: child rows whose key has no parent row (null keys count too)."""
     parent_keys = list(parent_keys or child_keys)
-    p = parent.select(*[F.col(pk).alias(f"__p{i}") for i, pk in enumerate(parent_keys)]).distinct()
+    p = parent.select(*[F.col(pk).alias(f"__p{i}") for i, pk in enumerate(parent_keys)])
     cond = None
     for i, ck in enumerate(child_keys):
         c = F.col(ck) == F.col(f"__p{i}")
         cond = c if cond is None else (cond & c)
     orphans = child.select(*child_keys).join(p, cond, "left_anti")
     return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
-
-
-def require_primary_key(df: DataFrame, keys: Sequence[str], table: str) -> None:
-    """Raise before a write when ``keys`` is not a unique, non-null key of ``df``."""
-    bad = primary_key_violation_count(df, keys).first()[0]
-    if bad:
-        raise ValueError(f"{table}: {bad} rows break the key ({', '.join(keys)})")

@@ -184,9 +184,9 @@ class ReviewHistories:
         }[name]
 
 
-def build_histories(files: DataFrame) -> ReviewHistories:
-    """Flatten every fetched document into the four histories (batch form of the append-only load)."""
-    docs = number_files(documents(files))
+def build_histories(files: DataFrame, start: int = 0) -> ReviewHistories:
+    """Flatten every fetched document into the four histories; ``start`` documents are in them already."""
+    docs = number_files(documents(files), start)
     return ReviewHistories(
         docs, critic_info(docs), critic_reviews(docs), store_info(docs), store_reviews(docs, True)
     )

@@ -23,7 +23,7 @@ sides and are broadcast after a row-count check.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -164,47 +164,79 @@ class SurveyState:
                             # question, answer, first_run
 
 
-def load_state(wide: DataFrame, known_content: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> SurveyState:
-    """Closed-form result of loading all uploads of ``wide`` in ``run_ts`` order."""
+@dataclass
+class StoredSurvey:
+    """Rows that a merge builds on; a table that is None is empty."""
+
+    content: DataFrame                  # contentid, content
+    surveys: DataFrame | None = None    # surveyid, survey
+    questions: DataFrame | None = None  # survey, questionid, question
+    experiences: DataFrame | None = None  # experienceid, respondentid, timestamp, survey, contentid
+    answers: DataFrame | None = None    # experienceid, questionid
+
+
+def _unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    return rows if stored is None else rows.join(stored.select(*keys), list(keys), "left_anti")
+
+
+def _largest(stored: DataFrame | None, id_col: str) -> int:
+    return 0 if stored is None else max_value(stored, id_col)
+
+
+def merge_uploads(wide: DataFrame, stored: StoredSurvey, tokens: Sequence[str] = NULL_TOKENS) -> SurveyState:
+    """The rows that the uploads of ``wide``, loaded in ``run_ts`` order, add to the stored tables."""
     lines, staged_all = stage_long(wide, tokens)
     gate = scratch_table(gate_from(lines, staged_all))
     staged = keep_uploads(staged_all, gate)
 
     # Titles: known ones keep their ids; unseen texts are numbered after the largest known id.
-    known = known_content.select(F.col("contentid").cast("long"), "content")
+    known = stored.content.select(F.col("contentid").cast("long"), "content")
     title_first = staged.groupBy("content").agg(F.min(UPLOAD).alias("first_run"))
-    new_titles = title_first.join(known.select("content"), "content", "left_anti")
-    new_titles = assign_ids(new_titles, ["first_run", "content"], "contentid", start=max_value(known, "contentid"))
-    content = known.unionByName(new_titles.select("contentid", "content"))
+    new_titles = assign_ids(_unseen(title_first, known, ["content"]), ["first_run", "content"], "contentid",
+                            start=max_value(known, "contentid")).select("contentid", "content")
+    content = known.unionByName(new_titles)
 
-    surveys = assign_ids(
-        staged.groupBy("survey").agg(F.min(UPLOAD).alias("first_run")), ["first_run", "survey"], "surveyid"
-    ).select("surveyid", "survey")
+    survey_first = staged.groupBy("survey").agg(F.min(UPLOAD).alias("first_run"))
+    surveys = assign_ids(_unseen(survey_first, stored.surveys, ["survey"]), ["first_run", "survey"], "surveyid",
+                         start=_largest(stored.surveys, "surveyid")).select("surveyid", "survey")
 
+    question_first = staged.groupBy("survey", "question").agg(F.min(UPLOAD).alias("first_run"))
     questions = assign_ids(
-        staged.groupBy("survey", "question").agg(F.min(UPLOAD).alias("first_run")),
-        ["first_run", "survey", "question"],
-        "questionid",
+        _unseen(question_first, stored.questions, ["survey", "question"]), ["first_run", "survey", "question"], "questionid",
+        start=_largest(stored.questions, "questionid"),
     ).select("survey", "questionid", "question", F.lit(None).cast("string").alias("questiondescription"))
 
     # The first accepted upload holding a cell decides its answer; later changes are ignored.
-    stored = staged.groupBy(*EXPERIENCE_TEXT_KEY, "question").agg(
+    cells = staged.groupBy(*EXPERIENCE_TEXT_KEY, "question").agg(
         F.min_by("answer", UPLOAD).alias("answer"), F.min(UPLOAD).alias("first_run")
     )
-    exp_first = stored.groupBy(*EXPERIENCE_TEXT_KEY).agg(F.min("first_run").alias("first_run"))
+    exp_first = cells.groupBy(*EXPERIENCE_TEXT_KEY).agg(F.min("first_run").alias("first_run"))
     exp_first = exp_first.join(content, "content")
-    experiences = assign_ids(exp_first, ["first_run", *EXPERIENCE_KEY], "experienceid").select(
-        "experienceid", *EXPERIENCE_KEY, "content", "first_run"
-    )
-
-    answers = stored.join(
-        experiences.select(*EXPERIENCE_TEXT_KEY, "contentid", "experienceid"), list(EXPERIENCE_TEXT_KEY)
-    ).join(questions.select("survey", "question", "questionid"), ["survey", "question"])
-    answers = answers.select(
+    columns = ["experienceid", *EXPERIENCE_KEY, "content", "first_run"]
+    experiences = assign_ids(_unseen(exp_first, stored.experiences, EXPERIENCE_KEY), ["first_run", *EXPERIENCE_KEY],
+                             "experienceid", start=_largest(stored.experiences, "experienceid")).select(*columns)
+
+    answered, asked = experiences, questions.select("survey", "question", "questionid")
+    if stored.experiences is not None:
+        seen = stored.experiences.select("experienceid", *EXPERIENCE_KEY)
+        answered = answered.unionByName(exp_first.join(seen, list(EXPERIENCE_KEY)).select(*columns))
+    if stored.questions is not None:
+        asked = asked.unionByName(stored.questions.select("survey", "question", "questionid"))
+    answers = cells.join(
+        answered.select(*EXPERIENCE_TEXT_KEY, "contentid", "experienceid"), list(EXPERIENCE_TEXT_KEY)
+    ).join(asked, ["survey", "question"])
+    answers = _unseen(answers, stored.answers, ["experienceid", "questionid"]).select(
         "experienceid", "questionid", "respondentid", "timestamp", "survey", "contentid", "content",
         "question", "answer", "first_run",
     )
-    return SurveyState(gate, staged, content, surveys, questions, experiences, answers)
+    return SurveyState(gate, staged, new_titles, surveys, questions, experiences, answers)
+
+
+def load_state(wide: DataFrame, known_content: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> SurveyState:
+    """Closed-form result of loading all uploads of ``wide`` in ``run_ts`` order."""
+    added = merge_uploads(wide, StoredSurvey(known_content), tokens)
+    known = known_content.select(F.col("contentid").cast("long"), "content")
+    return replace(added, content=known.unionByName(added.content))
 
 
 def load_survey_rows(state: SurveyState) -> DataFrame:

@@ -52,19 +52,3 @@ def normalise_uploads(spark: SparkSession, source: str, target: str, source_sep:
 def run_files(listing: DataFrame, run: datetime) -> DataFrame:
     """Rows of one fetch run with a body; the run filter is pushed into the Parquet scan."""
     return listing.where((F.col("run_ts") == ntz_literal(run)) & F.col("body").isNotNull())
-
-
-def landing_manifest(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every file under ``prefix`` (folder markers are not files): path, size, modification time.
-
-    Only file metadata is read; the ``content`` column of the binary-file source
-    is pruned.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(prefix)
-    return files.select("path", "length", "modificationTime")
-
-
-def landing_documents(spark: SparkSession, prefix: str) -> DataFrame:
-    """Each file under ``prefix`` as one document: path and its whole text as ``body``."""
-    docs = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(prefix)
-    return docs.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))

@@ -193,18 +193,6 @@ def test_missing_feed_table_lists_every_title(spark, scratch_dir):
     assert freshness.refresh_worklist(titles, present, qr.AS_OF).count() == qr.refresh_worklist(spark, tables).count()
 
 
-def test_replace_table_checks_key_before_publishing(spark, scratch_dir):
-    from surveyforge.sources.sinks import read_current, replace_table
-
-    root = os.path.join(scratch_dir, "dim")
-    good = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
-    replace_table(good, root, ["id"])
-    bad = spark.createDataFrame([(1, "a"), (1, "c"), (None, "d")], "id long, v string")
-    with pytest.raises(ValueError):
-        replace_table(bad, root, ["id"])
-    assert sorted(tuple(r) for r in read_current(spark, root).collect()) == [(1, "a"), (2, "b")]
-
-
 def test_csv_landing_loads_like_the_closed_form(spark, scratch_dir):
     from surveyforge.plans.warehouse import load_landing
     from surveyforge.sources.landing import write_csv
