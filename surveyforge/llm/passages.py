@@ -6,7 +6,10 @@
    id. That is one match per occurrence, however many documents share a passage.
 3. The matches of a text with one earlier text are chained: a Fenwick tree finds, for each match,
    the best chain that ends before it in both texts, at a cost for the gaps between.
-4. Chains are aligned word by word with the earlier text and extended at both ends. What covers at
+4. The first text with a seed may hold only a piece of a passage. So where seeds recur densely enough,
+   every run of ``min_words`` words is joined to its own first occurrence, and runs that go on in both
+   texts make one more chain. Every exact repeat thus meets a text that holds all of it.
+5. Chains are aligned word by word with the earlier text and extended at both ends. What covers at
    least ``min_words`` words with enough of them equal is a repeated passage.
 """
 
@@ -24,7 +27,7 @@ from surveyforge.session import scratch_table, shuffle_partitions
 
 WINDOW = 20
 GAP_COST = 0.05
-#: Words beside a chain that an extension may cover; beyond them another seed would have matched.
+#: Words beside a chain that an extension may cover. Exact repeats that go on for longer have a chain of their own.
 MARGIN = 64
 
 
@@ -158,6 +161,71 @@ def _chains(matches: DataFrame) -> DataFrame:
     return matches.mapInArrow(build, "node long, ref long, at array<int>, there array<int>")
 
 
+def _runs(texts: DataFrame, size: int) -> DataFrame:
+    """Every ``run`` of ``size`` words that another text may have as well: its text's ``node`` and ``id``, and its word ``at``.
+
+    ``texts`` has the places of each text's ``seeds`` that recur. A repeated run has one in any ``WINDOW``
+    neighbouring places.
+    """
+    inner = size - SHINGLE + 1 - WINDOW + 1
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for piece in slices(batch.column(2)):
+                words, _, _, rows = word_hashes(*text_buffer(piece))
+                seeds = batch.column(3).slice(done, len(piece))
+                marks = np.zeros(len(words) + WINDOW + 1, np.int64)
+                marks[np.repeat(rows[:-1], seeds.value_lengths().to_numpy()) + seeds.flatten().to_numpy() + 1] = 1
+                marks = np.cumsum(marks)
+                bare = np.concatenate([[0], np.cumsum(marks[WINDOW:-1] == marks[:-WINDOW - 1])])
+                row = np.repeat(np.arange(len(piece)), np.diff(rows))
+                at = np.flatnonzero(np.arange(len(words)) + size <= rows[1:][row])
+                if inner > 0:
+                    at = at[bare[at + inner] == bare[at]]
+                taken = pa.array(done + row[at])
+                done += len(piece)
+                if len(at):
+                    yield pa.record_batch([pa.array(sequence_hashes(words, size)[at].view(np.int64)), batch.column(0).take(taken),
+                                           batch.column(1).take(taken), pa.array(at - rows[row[at]], pa.int32())],
+                                          ["run", "node", "id", "at"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("node", "id", "text", "seeds").mapInArrow(pick, f"run long, node long, id {kind}, at int")
+
+
+def _run_chains(matches: DataFrame, size: int) -> DataFrame:
+    """Chains of the runs that follow each other in both texts, from matches sorted by both, by shift and by place."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the stretch that may go on in the next batch
+        for batch in batches:
+            node, ref, at, there = (c.to_numpy().astype(np.int64) for c in batch.columns)
+            if not len(node):
+                continue
+            new = np.flatnonzero((np.diff(node) != 0) | (np.diff(ref) != 0) | (np.diff(at) != 1) | (np.diff(there) != 1)) + 1
+            first, last = np.concatenate([[0], new]), np.concatenate([new, [len(node)]]) - 1
+            found = np.stack([node[first], ref[first], at[first], there[first], at[last]], axis=1)
+            if held is not None:
+                if (held[0, :2] == found[0, :2]).all() and held[0, 4] + 1 == found[0, 2] and held[0, 2] - held[0, 3] == found[0, 2] - found[0, 3]:
+                    found[0, 2:4] = held[0, 2:4]
+                else:
+                    found = np.concatenate([held, found])
+            yield told(found[:-1])
+            held = found[-1:]
+        if held is not None:
+            yield told(held)
+
+    def told(found: np.ndarray) -> pa.RecordBatch:
+        node, ref, at, there, last = found.T
+        ends = last + size - SHINGLE
+        bounds = pa.array(np.arange(0, 2 * len(found) + 1, 2), pa.int32())
+        pairs = [pa.ListArray.from_arrays(bounds, pa.array(np.stack([a, a + ends - at], axis=1).ravel(), pa.int32())) for a in (at, there)]
+        return pa.record_batch([pa.array(node), pa.array(ref), *pairs], ["node", "ref", "at", "there"])
+
+    return matches.mapInArrow(build, "node long, ref long, at array<int>, there array<int>")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
                       percent: int = 80) -> DataFrame:
     """One row for each passage of a document that an earlier document has as well.
@@ -173,16 +241,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.where(F.col(text_col).isNotNull()).select(
         F.xxhash64(text_col).alias("node"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     seeds = scratch_table(_seeds(texts))
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "node", "at")
-    first = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi")
-    matches = (seeds.join(first, "seed").where("node <> first.node")
-               .select("node", F.col("first.node").alias("ref"), "at", F.col("first.at").alias("there")).distinct()
-               .repartition(parts, "node").sortWithinPartitions("node", "ref", "at", "there"))
-    chains = scratch_table(_chains(matches))
+
+    def with_first(found: DataFrame, key: str) -> DataFrame:
+        """Each place of a ``key`` that several texts have, with the first such place."""
+        place = F.struct(F.col("id").isNull().alias("last"), "id", "node", "at")
+        first = found.groupBy(key).agg(F.min(place).alias("first"), F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi")
+        return found.join(first, key).select("node", F.col("first.node").alias("ref"), "at", F.col("first.at").alias("there"))
+
+    shared = scratch_table(with_first(seeds, "seed").distinct())
+    matches = shared.where("node <> ref").repartition(parts, "node").sortWithinPartitions("node", "ref", "at", "there")
+    places = shared.groupBy("node").agg(F.collect_set("at").alias("seeds"))
+    least_id = F.min(F.struct(F.col("id").isNull().alias("last"), "id"))["id"]
+    whole = scratch_table(texts.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node")
+                          .agg(F.first("text").alias("text"), least_id.alias("id")).join(places, "node"))
+    runs = (with_first(scratch_table(_runs(whole, min_words)), "run").where("node <> ref")
+            .repartition(parts, "node").sortWithinPartitions("node", "ref", F.col("there") - F.col("at"), "at"))
+    chains = scratch_table(_chains(matches).union(_run_chains(runs, min_words)))
+    whole = whole.select("node", "text")
 
     # The words of the earlier text around each chain, then those of the text itself.
-    needed = chains.select(F.explode(F.array("node", "ref")).alias("node")).distinct()
-    whole = scratch_table(texts.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, words = None, None
@@ -203,15 +280,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows = []  # of passages with one earlier text, none lies inside another
             for i, (node, chains) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
                 raw, bounds = text_buffer(batch.column(1).slice(i, 1))
                 words, starts, ends, _ = word_hashes(raw, bounds)
+                found = set()
                 for c in chains:
                     a, b, same = align(words, np.frombuffer(c["other"], np.uint64), np.array(c["at"]), np.array(c["there"]))
                     if b - a >= min_words and 100 * same >= percent * (b - a):
+                        found.add((c["ref"], a, -b))
+                last, reached = None, 0
+                for ref, a, b in sorted(found):
+                    if ref != last or -b > reached:
+                        last, reached = ref, -b
                         head = len(raw[:starts[a]].tobytes().decode())
-                        rows.append((node, c["ref"], head, head + len(raw[starts[a]:ends[b - 1]].tobytes().decode()), b - a))
+                        rows.append((node, ref, head, head + len(raw[starts[a]:ends[-b - 1]].tobytes().decode()), -b - a))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["node", "ref", "start", "end", "words"])
 

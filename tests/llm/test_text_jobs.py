@@ -76,6 +76,19 @@ def test_passages_are_found_and_cut(spark):
     assert all(left[d] == dict(docs)[d] for d in (1, 3, 5, 6, 8, 9, 10))
 
 
+def test_passages_whose_pieces_stand_in_earlier_texts(spark):
+    w = Writer(12)
+    passages = [w.words(n) for n in (50, 55, 70, 130, 200)]
+    docs, planted = [], {}
+    for words in passages:  # every piece of 30 words is in a text before the first that holds them all
+        docs += [f"{w.text(20)} {' '.join(words[a:a + 30])} {w.text(20)}" for a in range(0, len(words) - 9, 10)]
+    for words in passages:
+        docs += [f"{w.text(30)} {' '.join(words)} {w.text(30)}" for _ in range(2)]
+        planted[len(docs) - 1] = (len(docs) - 2, " ".join(words))
+    found = repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert {(r.doc, r.first_doc, docs[r.doc][r.start:r.end]) for r in found} == {(d, *p) for d, p in planted.items()}
+
+
 def test_packing_round_trip(spark):
     w = Writer(3)
     texts = ["", None, "Don't stop... 3.5% of ΣΑΣ, İstanbul! <|endoftext|>", "\x1c a b ,. ..", w.text(9000), *(w.text(n) for n in range(1, 900, 9))]
