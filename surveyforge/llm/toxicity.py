@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 from surveyforge.llm.words import mix, slices, text_buffer, word_hashes
 
 ORDER = 6
-#: Sequences share a table of this many places, so a model's size is bounded at any corpus size.
-TABLE_BITS = 22
 DISCOUNT = 0.75
 #: Sequences of up to this many bytes are counted for both classes together.
 SHARED = 2
-PARTS = 64
+PART_BITS = 6
 FEATURES = 5
 
 #: Marks the code of a whole word.
@@ -58,39 +56,65 @@ def sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         yield code, words | WORD, first, rows
 
 
-def _place(code: np.ndarray) -> np.ndarray:
-    return (mix(code) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
 class _Table:
-    """Values by code and length in a fixed number of places; a mark tells apart most codes that share one."""
+    """Values by code and length: a hash table with at least two places for each code.
+
+    A code whose place is taken goes to the next free one, so no two are mixed up.
+    """
 
-    def __init__(self):
-        self.value = np.zeros(1 << TABLE_BITS, np.float32)
-        self.mark = np.zeros(1 << TABLE_BITS, np.uint16)
+    def __init__(self, entries: list[tuple[np.ndarray, int, np.ndarray]]):
+        keys = np.concatenate([self._key(code, n) for code, n, _ in entries])
+        values = np.concatenate([value for _, _, value in entries])
+        self.bits = max(4, (2 * len(keys)).bit_length())
+        self.key = np.zeros(1 << self.bits, np.uint64)  # no code has the key 0
+        self.value = np.zeros(1 << self.bits, np.float32)
+        place = self._home(keys)
+        while len(keys):
+            free = self.key[place] == 0
+            self.key[place[free]] = keys[free]
+            put = self.key[place] == keys
+            self.value[place[put]] = values[put]
+            keys, values, place = keys[~put], values[~put], self._next(place[~put])
 
     @staticmethod
-    def _at(code: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        spread = mix(code + np.uint64(n << 56))
-        return (spread >> np.uint64(64 - TABLE_BITS)).astype(np.int64), (spread & np.uint64(0xFFFF)).astype(np.uint16) | np.uint16(1)
+    def _key(code: np.ndarray, n: int) -> np.ndarray:
+        return mix(code + np.uint64(n << 56))
+
+    def _home(self, key: np.ndarray) -> np.ndarray:
+        return (key >> np.uint64(64 - self.bits)).astype(np.int64)
 
-    def put(self, code: np.ndarray, n: int, value: np.ndarray) -> None:
-        place, mark = self._at(code, n)
-        self.value[place], self.mark[place] = value, mark
+    def _next(self, place: np.ndarray) -> np.ndarray:
+        return place + 1 & (1 << self.bits) - 1
 
     def get(self, code: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        place, mark = self._at(code, n)
-        return self.value[place], self.mark[place] == mark
+        key = self._key(code, n)
+        place = self._home(key)
+        held = self.key[place]
+        known = held == key
+        left = np.flatnonzero(~known & (held != 0))
+        while len(left):
+            place[left] = self._next(place[left])
+            held = self.key[place[left]]
+            same = held == key[left]
+            known[left[same]] = True
+            left = left[~same & (held != 0)]
+        return self.value[place], known
+
+
+def unpacked(codes: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and their counts in both classes, which take as many bytes each as the largest needs."""
+    found = np.frombuffer(codes, np.uint64)
+    return found, np.frombuffer(counts, f"u{len(counts) // (2 * len(found))}").reshape(-1, 2).astype(np.int64)
 
 
 def count_sequences(labelled: DataFrame, text_col: str, label_col: str) -> DataFrame:
     """``codes`` and their counts in both classes, packed, over all labelled texts."""
 
     def packed(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        part = _place(codes) * PARTS >> TABLE_BITS
+        part = (mix(codes) >> np.uint64(64 - PART_BITS)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         codes, counts, part = codes[order], counts[order], part[order]
-        cuts = np.searchsorted(part, np.arange(PARTS + 1))
+        cuts = np.searchsorted(part, np.arange((1 << PART_BITS) + 1))
         rows = [(p, codes[a:b].tobytes(), counts[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
                                ["part", "codes", "counts"])
@@ -118,17 +142,13 @@ def count_sequences(labelled: DataFrame, text_col: str, label_col: str) -> DataF
             yield packed(*merged(held))
 
     def total(table: pa.Table) -> pa.Table:
-        codes, counts = merged([(np.frombuffer(a, np.uint64), np.frombuffer(b, np.int64).reshape(-1, 2))
-                                for a, b in zip(table["codes"].to_pylist(), table["counts"].to_pylist(), strict=True)])
+        codes, counts = merged([unpacked(a, b) for a, b in zip(table["codes"].to_pylist(), table["counts"].to_pylist(), strict=True)])
         # A word seen once says nothing about either class.
         told = (codes < WORD) | (counts.sum(axis=1) > 1)
         codes, counts = codes[told], counts[told]
-        # Of sequences with one place in the table, the commonest stands for all.
-        order = np.lexsort((-counts.sum(axis=1), _place(codes)))
-        codes, counts = codes[order], counts[order]
-        first = np.flatnonzero(np.diff(_place(codes), prepend=-1))
-        counts = np.add.reduceat(counts, first, axis=0)
-        return pa.table({"codes": [codes[first].tobytes()], "counts": [counts.tobytes()]})
+        small = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        return pa.table({"codes": pa.array([codes.tobytes()] if len(codes) else [], pa.binary()),
+                         "counts": pa.array([small.tobytes()] if len(codes) else [], pa.binary())})
 
     return (labelled.select(text_col, label_col).mapInArrow(count, "part int, codes binary, counts binary")
             .groupBy("part").applyInArrow(total, "codes binary, counts binary"))
@@ -138,9 +158,8 @@ class ClassModels:
     """The log-ratio of both classes' predictions for every known sequence and history."""
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        self.sequence, self.history = _Table(), _Table()
         whole = codes >= WORD
-        self._learn_words(codes[whole], counts[whole].astype(float))
+        sequences, histories = [(codes[whole], 0, self._word_ratios(counts[whole].astype(float)))], []
         codes, counts = codes[~whole], counts[~whole]
         order = np.argsort(codes)
         levels = [(codes[order], counts[order].astype(float))]
@@ -160,15 +179,17 @@ class ClassModels:
             rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
             lower, likely = types, np.maximum(held - DISCOUNT, 0) / np.maximum(total, 1)[back] + rest[back] * below
             if n > SHARED:
-                self.sequence.put(types, n, np.log(likely[:, 1] / likely[:, 0]))
-                self.history.put(history, n, np.log(rest[:, 1] / rest[:, 0]))
+                sequences.append((types, n, np.log(likely[:, 1] / likely[:, 0])))
+                histories.append((history, n, np.log(rest[:, 1] / rest[:, 0])))
+        self.sequence, self.history = _Table(sequences), _Table(histories)
 
-    def _learn_words(self, codes: np.ndarray, counts: np.ndarray) -> None:
-        """Words by how often a class has them; what it leaves to others is shared evenly by all known words."""
+    @staticmethod
+    def _word_ratios(counts: np.ndarray) -> np.ndarray:
+        """Log-ratios of words by how often a class has them; what it leaves to others is shared evenly by all known words."""
         total = np.maximum(counts.sum(axis=0), 1)
         rest = DISCOUNT * np.maximum((counts > 0).sum(axis=0), 1) / total
-        likely = np.maximum(counts - DISCOUNT, 0) / total + rest / max(len(codes), 1)
-        self.sequence.put(codes, 0, np.log(likely[:, 1] / likely[:, 0]))
+        likely = np.maximum(counts - DISCOUNT, 0) / total + rest / max(len(counts), 1)
+        return np.log(likely[:, 1] / likely[:, 0])
 
     def ratios(self, code: np.ndarray) -> np.ndarray:
         """Log-ratio of each byte, from the longest sequence known."""
@@ -231,9 +252,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, id_col: s
     known = known.where(chance(1) < label_rows / rows).withColumn("fold", F.floor(chance(2) * 5))
     texts = docs.where(learn).select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text"))
     known = texts.join(F.broadcast(known), "labelled")
-    packed = count_sequences(known.where("fold > 0"), "text", "label").collect()  # bounded by the table's size
-    codes = np.concatenate([np.frombuffer(r.codes, np.uint64) for r in packed] or [np.zeros(0, np.uint64)])
-    counts = np.concatenate([np.frombuffer(r.counts, np.int64).reshape(-1, 2) for r in packed] or [np.zeros((0, 2), np.int64)])
+    packed = count_sequences(known.where("fold > 0"), "text", "label").collect()  # grows with the different words of ``label_rows`` texts
+    known_codes = [unpacked(r.codes, r.counts) for r in packed] or [(np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))]
+    codes, counts = (np.concatenate(c) for c in zip(*known_codes, strict=True))
     keep = [c for c in docs.columns if c not in ("score", "predicted")]
     if not (counts.sum(axis=0) > 0).all() if len(counts) else True:
         return docs.select(*keep, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from surveyforge.llm.mixing import leaf_budgets, mix
 from surveyforge.llm.packing import pack, word_tokenizer
 from surveyforge.llm.passages import repeated_passages, without_passages
 from surveyforge.llm.sharding import assign_shards
-from surveyforge.llm.toxicity import toxicity_scores
+from surveyforge.llm.toxicity import ClassModels, count_sequences, sequences, toxicity_scores, unpacked
 
 DOCS = "doc_id long, text string, source string, component long"
 
@@ -124,6 +125,21 @@ def test_toxicity_of_unseen_texts(spark):
     assert {r.score for r in toxicity_scores(table, labels.limit(0), F.lit(True)).collect()} == {0.0}
 
 
+def test_toxicity_counts_keep_rare_words_apart(spark):
+    w = Writer(14)
+    texts = [(" ".join(w.words(3000) * 2), i % 2) for i in range(40)]
+    found = [unpacked(r.codes, r.counts) for r in count_sequences(spark.createDataFrame(texts, "text string, label int"), "text", "label").collect()]
+    codes, counts = (np.concatenate(c) for c in zip(*found, strict=True))
+    seen = [[np.concatenate(c) for c in zip(*((x[0], x[1]) for x in sequences(pa.array([t for t, y in texts if y == label]))), strict=True)] for label in (0, 1)]
+    for label, kinds in enumerate(seen):
+        own, often = np.unique(np.concatenate(kinds), return_counts=True)
+        assert dict(zip(codes.tolist(), counts[:, label].tolist(), strict=True)).items() >= dict(zip(own.tolist(), often.tolist(), strict=True)).items()
+    models = ClassModels(codes, counts)
+    for label, (_, words) in enumerate(seen):
+        value, known = models.sequence.get(words, 0)
+        assert known.all() and ((value > 0) == label).all()
+
+
 def test_shards_are_equal_and_mixed(spark):
     table = spark.createDataFrame([(i, None if i % 50 == 0 else "big" if i % 3 else "small", 1) for i in range(1003)], "doc_id long, source string, slot int")
     got = defaultdict(list)
