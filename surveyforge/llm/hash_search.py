@@ -7,14 +7,15 @@ them, so probing the buckets near each substring of a query meets every code wit
 radius. Those are ranked by their exact cosine.
 
 The index is split into blocks of rows, and queries into blocks too, so a task holds one block
-of each. Rotations and radius are fitted on a bounded sample; every row is indexed.
+of each. Rotations and radius are fitted on a bounded sample of different vectors; every row is
+indexed.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyforge.llm.vectors import matrix, sample_directions, unit, usable
@@ -73,6 +74,11 @@ def within_radius(asked: np.ndarray, codes: np.ndarray, radius: int, least: int)
     return found
 
 
+def block_of(blocks: int) -> Column:
+    """A row's block by ``id`` and ``node``, so that copies of a vector spread over all blocks."""
+    return F.pmod(F.xxhash64("id", "node"), F.lit(blocks)).cast("int")
+
+
 def nearest(vectors: DataFrame, every: int, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
             sample_rows: int = 20_000, recall: float = 0.97, block_rows: int = 8192) -> DataFrame:
     """The ``k`` rows found nearest to each query row by cosine: ``query_id``, ``rank``, the id, ``score``.
@@ -86,7 +92,8 @@ def nearest(vectors: DataFrame, every: int, k: int = 5, id_col: str = "vec_id",
     rows = scratch_table(usable(vectors, id_col, vector_col).where("id IS NOT NULL").dropDuplicates(["id", "node"])
                          .withColumn("asks", F.col("id") % every == 0))
     counts = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    sample = sample_directions(rows, sample_rows)
+    different = rows.groupBy("node").agg(F.min("id").alias("id")).orderBy("node").limit(sample_rows)
+    sample = sample_directions(rows.join(F.broadcast(different), ["node", "id"]), sample_rows)
     models = {}
     rotations = learn_rotations(sample, CODE_BITS) if len(sample) else np.zeros((1, CODE_BITS))
     models[rotations.shape[0]] = (rotations, fit_radius(sample, rotations, k, recall))
@@ -118,10 +125,9 @@ def nearest(vectors: DataFrame, every: int, k: int = 5, id_col: str = "vec_id",
         return pa.table(dict(zip(("query_id", "node", "id", "score"), cols, strict=True)))
 
     wide = F.size("vector").alias("width")
-    block = lambda n: F.pmod("node", F.lit(n)).cast("int")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = rows.where("asks").select("id", "node", "vector", wide, F.lit(True).alias("asks"), block(asking).alias("qb"), spread(blocks).alias("cb"))
-    held = rows.select("id", "node", "vector", wide, F.lit(False).alias("asks"), block(blocks).alias("cb"), spread(asking).alias("qb"))
+    asked = rows.where("asks").select("id", "node", "vector", wide, F.lit(True).alias("asks"), block_of(asking).alias("qb"), spread(blocks).alias("cb"))
+    held = rows.select("id", "node", "vector", wide, F.lit(False).alias("asks"), block_of(blocks).alias("cb"), spread(asking).alias("qb"))
     found = asked.unionByName(held).groupBy("width", "qb", "cb").applyInArrow(
         search, "query_id long, node long, id long, score double")
     order = Window.partitionBy("query_id", "node").orderBy(F.desc("score"), "id")

@@ -9,7 +9,7 @@ import tempfile
 import numpy as np
 
 from surveyforge.llm.grid_links import vector_links
-from surveyforge.llm.hash_search import nearest
+from surveyforge.llm.hash_search import block_of, nearest
 from surveyforge.llm.page_text import extract_text
 from surveyforge.llm.warc import read_archive, write_archive
 
@@ -86,3 +86,9 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 5 * len(queries) and len(got) == 5 * len(queries)
     assert len(nearest(table.where("vec_id in (0, 1, 2)"), every=50).collect()) == 2
     assert not nearest(table.limit(0), every=50).collect()
+
+
+def test_copies_of_a_vector_spread_over_all_blocks(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id % 3 = 0, 7, xxhash64(id)) AS node")
+    sizes = [r["count"] for r in rows.groupBy(block_of(8)).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 600
