@@ -38,6 +38,7 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer form login menu nav navbar navigation newsletter notice notices pagination popup promo recommended related "
     "replies reply search share sharing sidebar signup social sponsor sponsored subscribe widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_WORDS = frozenset("article post story entry".split())
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
@@ -46,7 +47,10 @@ NAMED = re.compile(r"\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*(?:\"([^\"]*)\
 
 
 def label(tag: str, attributes: str) -> str:
-    """The element's name, with ``-`` if it is marked as no part of an article, ``+`` if as an article."""
+    """The element's name, with ``-`` if it is marked as no part of an article, ``+`` if as an article.
+
+    Classes and ids of headings tell their topic, and so do parts of an article's class names.
+    """
     off, on = tag in ASIDE_TAGS, tag in ("article", "main")
     for name, *values in NAMED.findall(attributes) if attributes else ():
         words = re.split(r"[^a-z]+", "".join(values).lower())
@@ -56,7 +60,8 @@ def label(tag: str, attributes: str) -> str:
             off, on = off or not ASIDE_ROLES.isdisjoint(words), on or "main" in words or "article" in words
         elif tag not in ("html", "body"):
             on = on or "articlebody" in words or name.lower() != "itemprop" and words[0] in ARTICLE_WORDS and len(words) == 1
-            off = off or not ASIDE_WORDS.isdisjoint(words)
+            if tag not in HEADINGS:
+                off = off or not ASIDE_WORDS.isdisjoint("".join(values).lower().split() if tag in ("article", "main") else words)
     return tag + ("-" if off else "+" if on else "")
 
 
@@ -64,6 +69,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """The page's blocks of text, each with the labels of the elements around it."""
     stack: list[str] = []
     text: list[str] = []
+    held: list[tuple[int, list[str]]] = []  # text before each open inline element that is marked, and the element's depth
     at = 0
 
     def block() -> Iterator[tuple[tuple[str, ...], str]]:
@@ -72,29 +78,57 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if whole:
             yield tuple(stack), whole
 
+    def leave(depth: int) -> Iterator[tuple[tuple[str, ...], str]]:
+        """Close elements until ``depth`` are open. Text before a marked inline element goes on after it."""
+        yield from block()
+        while len(stack) > depth:
+            stack.pop()
+            if held and held[-1][0] == len(stack):
+                text.extend(held.pop()[1])
+                if len(stack) > depth:
+                    yield from block()
+
+    def opened(tag: str) -> int:
+        """Depth of the innermost open element of that name, or -1."""
+        return next((i for i in range(len(stack) - 1, -1, -1) if stack[i].rstrip("+-") == tag), -1)
+
     for m in TOKEN.finditer(html):
         text.append(html[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not (m[4] and label(tag, m[4])[-1] == "-"):
+        if tag in INLINE:
             text.append(" " if tag == "br" else "")
+            if tag in VOID:
+                continue
+            inside = opened(tag) if held else -1
+            if m[2]:
+                if inside >= 0:
+                    yield from leave(inside)
+            elif (mark := label(tag, m[4]))[-1] == "-":
+                held.append((len(stack), text.copy()))
+                text.clear()
+                stack.append(mark)
+            elif inside >= 0:  # so that its end does not count for the marked one around it
+                stack.append(mark)
             continue
         if m[2]:
-            if any(s.rstrip("+-") == tag for s in stack):
-                yield from block()
-                while stack.pop().rstrip("+-") != tag:
-                    pass
+            if (depth := opened(tag)) >= 0:
+                yield from leave(depth)
             continue
         yield from block()
         if tag in VOID:
             continue
-        if stack and stack[-1].rstrip("+-") == "p" or stack and stack[-1].rstrip("+-") == tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-            stack.pop()
+        depth = len(stack) - 1
+        while depth > 0 and stack[depth].rstrip("+-") in INLINE:
+            depth -= 1
+        last = stack[depth].rstrip("+-") if stack else ""
+        if last == "p" or last == tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+            yield from leave(depth)
         stack.append(label(tag, m[4]))
     text.append(html[at:])
-    yield from block()
+    yield from leave(0)
 
 
 # A wrapper node: [label, quantifier, text or None for a slot, characters of text, children].

@@ -10,7 +10,7 @@ import numpy as np
 
 from surveyforge.llm.grid_links import vector_links
 from surveyforge.llm.hash_search import block_of, nearest
-from surveyforge.llm.page_text import extract_text
+from surveyforge.llm.page_text import extract_text, main_text
 from surveyforge.llm.warc import read_archive, write_archive
 
 
@@ -48,6 +48,13 @@ def test_page_texts(spark):
     assert not extract_text(spark.createDataFrame([], "url string, html string")).collect()
 
 
+def test_text_after_marked_inline_elements_and_in_headings_stays():
+    page = """<body><nav>Menu</nav><article class="post category-social"><h2 id="related-work">Related work</h2>
+        <p>One <a class="share" href="#"><b>Share</b></a>two <span id="comment-3">x<span>y</span>z</span>three<p>Four <a class="share">Share
+        <p>Five<img class="social"> six</article><article class="comment">Reply</article></body>"""
+    assert main_text(page, []).split("\n\n") == ["Related work", "One two three", "Four", "Five six"]
+
+
 def vectors():
     random = np.random.default_rng(7)
     far = random.standard_normal((900, 24))
