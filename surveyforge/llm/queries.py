@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from surveyforge.llm.grid_links import vector_links
 from surveyforge.llm.hash_search import nearest
 from surveyforge.llm.jaccard_join import jaccard_components
+from surveyforge.llm.license_scan import license_places
 from surveyforge.llm.mixing import mix, token_estimate
 from surveyforge.llm.packing import pack, word_tokenizer
 from surveyforge.llm.page_text import extract_text
@@ -93,3 +94,16 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return mix(docs, SOURCE_TREE, SOURCE_WEIGHTS).select(
         "doc_id", F.expr(SOURCE_TREE["domain"]).alias("domain"), "lang", "source", "epoch", token_estimate().alias("tokens"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or grants, and where it names them."""
+    found = license_places(read_table(spark, tables_dir, "documents"))
+    named = F.filter("places", lambda p: p.exact)
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p.label))), ",")
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda p: p.start)).cast("long").alias("first_word"),
+        F.array_max(F.transform(named, lambda p: p.start)).cast("long").alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p.coverage)), F.lit(0.0)).alias("score"))
