@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyforge.llm.ball_tree_search import rank_documents
 from surveyforge.llm.grid_links import vector_links
 from surveyforge.llm.hash_search import nearest
 from surveyforge.llm.jaccard_join import jaccard_components
@@ -107,3 +108,9 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(F.transform(named, lambda p: p.start)).cast("long").alias("last_word"),
         labels(named).alias("base_labels"), labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p.coverage)), F.lit(0.0)).alias("score"))
+
+
+def rank_benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item's words best."""
+    ranked = rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return ranked.select("item_id", "rank", "doc_id", "score")
