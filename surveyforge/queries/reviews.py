@@ -248,6 +248,17 @@ def refresh_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freshness.refresh_worklist(titles, _feeds(spark, tables_dir), AS_OF)
 
 
+def worklist_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles that were due at each past fetch run, and whether the run fetched them."""
+    loaded, h = survey_state(spark, tables_dir), histories(spark, tables_dir)
+    known = read_table(spark, tables_dir, "content").select("content", F.lit(True).alias("known"))
+    first = loaded.experiences.groupBy("content").agg(F.min("first_run").alias("first_run"))
+    titles = loaded.content.join(known, "content", "left").join(first, "content", "left").select(
+        "contentid", "content", F.when(F.col("known").isNull(), F.col("first_run")).alias("since"))
+    fetches = h.docs.select(F.col("run_ts").alias("as_of"), "doc.id", "doc.name")
+    return freshness.worklist_replay(titles, freshness.feed_landings(_feeds(spark, tables_dir), h.docs), fetches)
+
+
 def title_age_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per known title and feed: last load and its signed age in whole days at the report time."""
     titles = survey_state(spark, tables_dir).content
@@ -310,3 +321,25 @@ docs AS (SELECT path, CAST(json_extract(body, '$.id') AS BIGINT) AS id, json_ext
          FROM review_files WHERE body IS NOT NULL)
 SELECT d.path, d.id, d.name FROM docs d
 WHERE NOT EXISTS (SELECT 1 FROM content_all c WHERE c.contentid = d.id AND c.content = d.name)"""
+
+WORKLIST_REPLAY_SQL = "WITH " + LOAD_CTES_SQL + """,
+docs AS (SELECT run_ts, landed_at, CAST(json_extract(body, '$.id') AS BIGINT) AS id, json_extract_string(body, '$.name') AS name,
+                CAST(body AS JSON) AS b
+         FROM review_files WHERE body IS NOT NULL),
+feeds AS (
+  SELECT 'critic summary' AS feed, * FROM docs WHERE json_type(b, '$.oc_info') = 'OBJECT'
+  UNION ALL SELECT 'critic reviews', * FROM docs WHERE json_type(b, '$.oc_reviews') = 'OBJECT' OR json_array_length(b, '$.oc_reviews') > 0
+  UNION ALL SELECT 'store listing', * FROM docs WHERE len(json_keys(b, '$.steam_info')) > 0
+  UNION ALL SELECT 'store reviews', * FROM docs WHERE json_array_length(b, '$.steam_reviews.reviews') > 0),
+titles AS (
+  SELECT contentid, content, first_run FROM content_all LEFT JOIN new_titles USING (content)),
+held AS (
+  SELECT r.as_of, t.contentid, t.content, f.feed, max(f.run_ts) AS last_load
+  FROM (SELECT DISTINCT run_ts AS as_of FROM docs) r
+  JOIN titles t ON t.first_run IS NULL OR t.first_run <= r.as_of
+  LEFT JOIN feeds f ON f.id = t.contentid AND f.name = t.content AND f.landed_at <= r.as_of
+  GROUP BY r.as_of, t.contentid, t.content, f.feed)
+SELECT h.as_of, h.contentid, h.content, max(h.last_load) AS last_load,
+       EXISTS (SELECT 1 FROM docs d WHERE d.run_ts = h.as_of AND d.id = h.contentid AND d.name = h.content) AS fetched
+FROM held h GROUP BY h.as_of, h.contentid, h.content
+HAVING max(h.last_load) IS NULL OR min(h.last_load) <= h.as_of - INTERVAL 264 HOUR"""
