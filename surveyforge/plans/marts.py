@@ -60,7 +60,12 @@ def answered_labels(ms: MappedState) -> dict[str, list[str]]:
     loaded question has a stored answer: the labels come from the (small) mapped
     question table, in one job, without scanning the answers.
     """
-    pairs = ms.labelled.where(F.col("category").isNotNull()).select("category", "label").distinct()
+    return labels_by_family(ms.labelled)
+
+
+def labels_by_family(labelled: DataFrame) -> dict[str, list[str]]:
+    """Labels of mapped questions (``category``, ``label``) per family of mart columns, in binary order."""
+    pairs = labelled.where(F.col("category").isNotNull()).select("category", "label").distinct()
     rows = pairs.collect()  # the labels are the marts' schema
     resp = sorted({r.label for r in rows if r.category == RESPONDENT_CATEGORY})
     score = sorted({r.category for r in rows if r.category not in RESERVED_CATEGORIES})

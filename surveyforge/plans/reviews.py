@@ -221,8 +221,11 @@ def latest_store_profile(h: ReviewHistories) -> DataFrame:
 
 def dim_content(h: ReviewHistories) -> DataFrame:
     """Latest critic and storefront profile of each title both providers know."""
-    critic = latest_critic_profile(h)
-    store = latest_store_profile(h)
+    return title_dimension(latest_critic_profile(h), latest_store_profile(h))
+
+
+def title_dimension(critic: DataFrame, store: DataFrame) -> DataFrame:
+    """Titles that have a profile of each kind, as one row."""
     joined = store.join(critic.withColumnRenamed("genres", "oc_genres"), ["id", "name"])
     return joined.select(
         F.col("id").alias("content_id"), "name", "short_description", "categories",

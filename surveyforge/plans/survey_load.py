@@ -17,13 +17,16 @@ The conflict check, the answer merge, the experience merge and the answer to
 experience join all group or join on that key or a superset of it, so they reuse
 the partitioning and add no shuffle. A hot title does not skew it because the
 respondent is part of the key. Titles, surveys and questions are small lookup
-sides and are broadcast after a row-count check.
+sides, which Spark broadcasts by their size.
+
+Where rows are stored already, an upload's keys are sent to the stored rows to pick those
+that it meets again. The stored tables are never shuffled for an upload of ordinary size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from surveyforge.functions.text import NULL_TOKENS, null_if_token, parse_response_time
 from surveyforge.operators.keys import assign_ids, max_value
-from surveyforge.session import scratch_table, shuffle_partitions
+from surveyforge.session import scratch_table, shuffle_partitions, side_by_side
 
 IDENTITY = ("RespondentID", "Timestamp", "Content", "Survey")
 UPLOAD = "run_ts"
@@ -162,25 +165,37 @@ class SurveyState:
     experiences: DataFrame  # experienceid, respondentid, timestamp, survey, contentid, content, first_run
     answers: DataFrame      # experienceid, questionid, respondentid, timestamp, survey, contentid, content,
                             # question, answer, first_run
+    cached: DataFrame | None = None  # held in memory for the tables above
+
+    def release(self) -> None:
+        """Free the memory once everything that is needed has been written."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 @dataclass
 class StoredSurvey:
-    """Rows that a merge builds on; a table that is None is empty."""
+    """Rows that a merge builds on; a table that is None is empty. ``largest`` has the greatest id of each id column, if known."""
 
     content: DataFrame                  # contentid, content
     surveys: DataFrame | None = None    # surveyid, survey
     questions: DataFrame | None = None  # survey, questionid, question
     experiences: DataFrame | None = None  # experienceid, respondentid, timestamp, survey, contentid
     answers: DataFrame | None = None    # experienceid, questionid
+    largest: Mapping[str, int] = field(default_factory=dict)
+
+    def last_id(self, table: DataFrame | None, id_col: str) -> int:
+        """Greatest id so far, 0 if there is none."""
+        return self.largest.get(id_col) or (0 if table is None else max_value(table, id_col))
 
 
 def _unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     return rows if stored is None else rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def _largest(stored: DataFrame | None, id_col: str) -> int:
-    return 0 if stored is None else max_value(stored, id_col)
+def rows_met(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows with a key of ``batch``, which is written first: Spark then knows that it is small and sends it to the stored rows."""
+    return stored.join(scratch_table(batch.select(*keys).distinct()), list(keys), "left_semi")
 
 
 def merge_uploads(wide: DataFrame, stored: StoredSurvey, tokens: Sequence[str] = NULL_TOKENS) -> SurveyState:
@@ -191,20 +206,17 @@ def merge_uploads(wide: DataFrame, stored: StoredSurvey, tokens: Sequence[str] =
 
     # Titles: known ones keep their ids; unseen texts are numbered after the largest known id.
     known = stored.content.select(F.col("contentid").cast("long"), "content")
-    title_first = staged.groupBy("content").agg(F.min(UPLOAD).alias("first_run"))
-    new_titles = assign_ids(_unseen(title_first, known, ["content"]), ["first_run", "content"], "contentid",
-                            start=max_value(known, "contentid")).select("contentid", "content")
-    content = known.unionByName(new_titles)
 
-    survey_first = staged.groupBy("survey").agg(F.min(UPLOAD).alias("first_run"))
-    surveys = assign_ids(_unseen(survey_first, stored.surveys, ["survey"]), ["first_run", "survey"], "surveyid",
-                         start=_largest(stored.surveys, "surveyid")).select("surveyid", "survey")
+    def numbered(stored_rows: DataFrame | None, keys: list[str], id_col: str) -> DataFrame:
+        first = staged.groupBy(*keys).agg(F.min(UPLOAD).alias("first_run"))
+        return assign_ids(_unseen(first, stored_rows, keys), ["first_run", *keys], id_col, start=stored.last_id(stored_rows, id_col))
 
-    question_first = staged.groupBy("survey", "question").agg(F.min(UPLOAD).alias("first_run"))
-    questions = assign_ids(
-        _unseen(question_first, stored.questions, ["survey", "question"]), ["first_run", "survey", "question"], "questionid",
-        start=_largest(stored.questions, "questionid"),
-    ).select("survey", "questionid", "question", F.lit(None).cast("string").alias("questiondescription"))
+    new_titles, surveys, questions = side_by_side(
+        lambda: numbered(known, ["content"], "contentid").select("contentid", "content"),
+        lambda: numbered(stored.surveys, ["survey"], "surveyid").select("surveyid", "survey"),
+        lambda: numbered(stored.questions, ["survey", "question"], "questionid").select(
+            "survey", "questionid", "question", F.lit(None).cast("string").alias("questiondescription")))
+    content = known.unionByName(new_titles)
 
     # The first accepted upload holding a cell decides its answer; later changes are ignored.
     cells = staged.groupBy(*EXPERIENCE_TEXT_KEY, "question").agg(
@@ -213,23 +225,27 @@ def merge_uploads(wide: DataFrame, stored: StoredSurvey, tokens: Sequence[str] =
     exp_first = cells.groupBy(*EXPERIENCE_TEXT_KEY).agg(F.min("first_run").alias("first_run"))
     exp_first = exp_first.join(content, "content")
     columns = ["experienceid", *EXPERIENCE_KEY, "content", "first_run"]
-    experiences = assign_ids(_unseen(exp_first, stored.experiences, EXPERIENCE_KEY), ["first_run", *EXPERIENCE_KEY],
-                             "experienceid", start=_largest(stored.experiences, "experienceid")).select(*columns)
+    met = None
+    if stored.experiences is not None:
+        met = scratch_table(rows_met(stored.experiences.select("experienceid", *EXPERIENCE_KEY), exp_first, EXPERIENCE_KEY))
+    experiences = assign_ids(_unseen(exp_first, met, EXPERIENCE_KEY), ["first_run", *EXPERIENCE_KEY],
+                             "experienceid", start=stored.last_id(stored.experiences, "experienceid")).select(*columns)
 
     answered, asked = experiences, questions.select("survey", "question", "questionid")
-    if stored.experiences is not None:
-        seen = stored.experiences.select("experienceid", *EXPERIENCE_KEY)
-        answered = answered.unionByName(exp_first.join(seen, list(EXPERIENCE_KEY)).select(*columns))
+    if met is not None:
+        answered = answered.unionByName(exp_first.join(met, list(EXPERIENCE_KEY)).select(*columns))
     if stored.questions is not None:
         asked = asked.unionByName(stored.questions.select("survey", "question", "questionid"))
     answers = cells.join(
         answered.select(*EXPERIENCE_TEXT_KEY, "contentid", "experienceid"), list(EXPERIENCE_TEXT_KEY)
     ).join(asked, ["survey", "question"])
-    answers = _unseen(answers, stored.answers, ["experienceid", "questionid"]).select(
+    if stored.answers is not None and met is not None:  # only experiences met again can have answers already
+        answers = _unseen(answers, rows_met(stored.answers, met, ["experienceid"]), ["experienceid", "questionid"])
+    answers = answers.select(
         "experienceid", "questionid", "respondentid", "timestamp", "survey", "contentid", "content",
         "question", "answer", "first_run",
     )
-    return SurveyState(gate, staged, new_titles, surveys, questions, experiences, answers)
+    return SurveyState(gate, staged, new_titles, surveys, questions, experiences, answers, staged_all)
 
 
 def load_state(wide: DataFrame, known_content: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> SurveyState:

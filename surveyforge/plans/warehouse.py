@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from surveyforge.functions.text import NULL_TOKENS, ntz_literal
 from surveyforge.operators.keys import assign_ids, max_value
+from surveyforge.plans.quality import validation_gate
 from surveyforge.plans.survey_load import (
     EXPERIENCE_KEY,
     clean_lines,
@@ -37,6 +38,7 @@ from surveyforge.plans.survey_load import (
     unpivot_answers,
 )
 from surveyforge.session import reliable_checkpoint
+from surveyforge.sources.landing import csv_scan, run_folder
 from surveyforge.sources.sinks import path_exists, read_text_file, write_text_file
 
 SCHEMAS = {
@@ -52,11 +54,6 @@ ID_COLUMNS = {"content": "contentid", "survey": "surveyid", "surveyquestions": "
               "experience": "experienceid"}
 
 
-def run_label(run_ts: datetime) -> str:
-    """Folder-safe name of an upload (no colons): 20240108T000000, with microseconds if there are any."""
-    return run_ts.strftime("%Y%m%dT%H%M%S.%f").removesuffix(".000000")
-
-
 class SurveyWarehouse:
     """The five normalised tables on disk, loaded upload by upload."""
 
@@ -130,7 +127,7 @@ class SurveyWarehouse:
     # -- loading -----------------------------------------------------------
     def load_upload(self, upload: DataFrame, run_ts: datetime, tokens=NULL_TOKENS) -> bool:
         """Merge one upload; returns False when the gate rejects it (its lines are quarantined)."""
-        label = run_label(run_ts)
+        label = run_folder(run_ts)
         if self.is_loaded(label):
             return True
         lines = clean_lines(upload, tokens)
@@ -228,14 +225,11 @@ def load_landing(spark: SparkSession, landing: str, root: str, known_content: Da
     (optional) maps an upload to a validation report; a failed rule stops the
     load before that upload writes anything.
     """
-    from surveyforge.plans.quality import validation_gate
-    from surveyforge.sources.landing import csv_scan
-
     wh = SurveyWarehouse(spark, root)
     wh.initialise(known_content)
     done = []
     for run_ts, folder in upload_folders(spark, landing):
-        if wh.is_loaded(run_label(run_ts)):
+        if wh.is_loaded(run_folder(run_ts)):
             done.append((run_ts, True))
             continue
         upload = csv_scan(spark, folder, sep).withColumn("run_ts", ntz_literal(run_ts))

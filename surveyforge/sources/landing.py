@@ -49,6 +49,33 @@ def normalise_uploads(spark: SparkSession, source: str, target: str, source_sep:
     return csv_scan(spark, target, ",")
 
 
+def run_folder(run: datetime) -> str:
+    """Name of a run in its folder ``run=<name>`` (no colons): 20240108T000000, with microseconds if there are any."""
+    return run.strftime("%Y%m%dT%H%M%S.%f").removesuffix(".000000")
+
+
+def read_documents(spark: SparkSession, folder: str, run: datetime | None = None, stream: bool = False) -> DataFrame:
+    """Documents that lie as one file each in ``folder/run=<run>/``: ``path`` (below ``folder``), ``run_ts``, ``landed_at`` and ``body``.
+
+    With ``run``, only that run's folder is read. With ``stream``, the result is a stream of files as they land.
+    """
+    reader = (spark.readStream if stream else spark.read).format("text").option("wholetext", True)
+    files = reader.schema("value STRING, run STRING").load(folder)
+    if run is not None:
+        files = files.where(F.col("run") == run_folder(run))
+    run_time = F.coalesce(F.try_to_timestamp("run", F.lit("yyyyMMdd'T'HHmmss")), F.try_to_timestamp("run", F.lit("yyyyMMdd'T'HHmmss.SSSSSS")))
+    return files.select(
+        F.regexp_extract("_metadata.file_path", "(run=[^/]*/.*)$", 1).alias("path"), run_time.cast("timestamp_ntz").alias("run_ts"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"), F.col("value").alias("body"))
+
+
+def list_files(spark: SparkSession, prefix: str) -> DataFrame:
+    """``path``, ``size`` and ``landed_at`` of every file under ``prefix``, however deep, without reading any; folders are no files."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(prefix)
+    return listing.select("path", F.col("length").alias("size"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")).where(
+        ~F.col("path").endswith("/"))
+
+
 def run_files(listing: DataFrame, run: datetime) -> DataFrame:
     """Rows of one fetch run with a body; the run filter is pushed into the Parquet scan."""
     return listing.where((F.col("run_ts") == ntz_literal(run)) & F.col("body").isNotNull())

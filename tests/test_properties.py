@@ -11,7 +11,8 @@ import review_reference as ref
 from helpers import data_dir
 from surveyforge.operators.keys import assign_ids
 from surveyforge.plans.survey_load import UPLOAD, load_state, load_survey_rows
-from surveyforge.plans.warehouse import SurveyWarehouse, run_label
+from surveyforge.plans.warehouse import SurveyWarehouse
+from surveyforge.sources.landing import run_folder
 from surveyforge.queries import marts as qm
 from surveyforge.queries import reviews as qr
 from surveyforge.queries import survey as qs
@@ -169,7 +170,7 @@ def test_incremental_loader_matches_closed_form_and_resumes(spark, scratch_dir):
     again = SurveyWarehouse(spark, os.path.join(scratch_dir, "wh"))
     for run in runs:
         again.load_upload(wide.where(F.col(UPLOAD) == F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz")), run)
-    assert set(again.committed()) >= {run_label(r) for r in runs[:3]}
+    assert set(again.committed()) >= {run_folder(r) for r in runs[:3]}
     got = sorted(tuple(r) for r in again.stored_answers().collect())
     closed = load_state(wide, spark.read.parquet(os.path.join(tables, "content.parquet")))
     expected = sorted(tuple(r) for r in load_survey_rows(closed).collect())
@@ -203,7 +204,7 @@ def test_csv_landing_loads_like_the_closed_form(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     for run in runs:
         upload = wide.where(F.col(UPLOAD) == F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz")).drop(UPLOAD)
-        write_csv(upload.coalesce(1), os.path.join(landing, "run=" + run_label(run)))
+        write_csv(upload.coalesce(1), os.path.join(landing, "run=" + run_folder(run)))
     content = spark.read.parquet(os.path.join(tables, "content.parquet"))
     done = load_landing(spark, landing, os.path.join(scratch_dir, "wh"), content)
     assert [ok for _, ok in done] == [True] * len(runs)

@@ -4,10 +4,11 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from test_small_cases import BASE, RUN1, RUN2, content, mapping, wide
 
 from surveyforge.plans import refresh
-from surveyforge.plans.survey_load import load_state
+from surveyforge.plans.survey_load import load_state, rows_met
 
 LATER = [
     ("R1", "2024-05-01T10:00:00Z", "Alpha", "Wave 1", "Disagree", None, None, None, None, None, None, "late", RUN2),
@@ -59,3 +60,46 @@ def test_a_failed_rule_stops_the_refresh(spark, scratch_dir):
                                   review_file(spark, "a", datetime(2024, 5, 6), "80"), labelled)
     with pytest.raises(FileNotFoundError):
         refresh.read_warehouse_table(spark, scratch_dir, "content")
+
+
+def test_files_and_runs_that_are_delivered_again_replace_their_rows(spark, scratch_dir):
+    def document(path, run, title, score, store=True):
+        info = {"oc_info": {"medianScore": score}} if score else {}
+        body = json.dumps({"id": title, "name": f"T{title}", **info, **({"steam_info": {"7": {"data": {}}}} if store else {})})
+        return path, run, run, body
+
+    def deliver(*documents, runs=()):
+        files = spark.createDataFrame(list(documents), "path string, run_ts timestamp_ntz, landed_at timestamp_ntz, body string")
+        return {r.table_name: r.rows_added for r in refresh.refresh_reviews(spark, scratch_dir, files, runs).collect()}
+
+    def scores(name="opencritic_info"):
+        return sorted((r[0], r.medianscore) for r in refresh.read_warehouse_table(spark, scratch_dir, name).select(
+            "content_id" if name == "dim_content" else "id", "medianscore").collect())
+
+    deliver(document("a", RUN1, 1, "10"), document("b", RUN1, 2, "20"), document("c", RUN2, 1, "30"), document("d", RUN2, 2, "40"))
+    assert scores("dim_content") == [(1, "30"), (2, "40")]
+    # One file of the run has another content now.
+    added = deliver(document("c", RUN2, 1, "31"), document("d", RUN2, 2, "40"))
+    assert added["opencritic_info"] == 0 and scores() == [(1, "10"), (1, "31"), (2, "20"), (2, "40")]
+    assert scores("dim_content") == [(1, "31"), (2, "40")]
+    # A late file of a run is added to it.
+    assert deliver(document("e", RUN1, 3, "50"))["opencritic_info"] == 1
+    # The corrected run lacks title 2, whose older summary is the newest again.
+    corrected = document("c", RUN2, 1, "32")
+    files = spark.createDataFrame([corrected], "path string, run_ts timestamp_ntz, landed_at timestamp_ntz, body string")
+    change = refresh.correct_runs(spark, scratch_dir, files, [RUN2])
+    assert sorted(map(tuple, change.collect())) == [(1, "T1", 2, 2, "31", "32"), (2, "T2", 2, 0, "40", "20")]
+    assert set(deliver(corrected, runs=[RUN2]).values()) == {0}
+    # The run has nothing any more.
+    deliver(runs=[RUN2])
+    assert scores() == [(1, "10"), (2, "20"), (3, "50")] == scores("dim_content")
+    info = refresh.read_warehouse_table(spark, scratch_dir, "opencritic_info")
+    assert info.select("opencritic_info_id").distinct().count() == 3
+
+
+def test_stored_tables_are_not_shuffled_for_an_upload(spark, scratch_dir):
+    """The keys of the upload are sent to the stored rows."""
+    stored = scratch_dir + "/stored"
+    spark.range(100_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).write.parquet(stored)
+    plan = rows_met(spark.read.parquet(stored), spark.range(5), ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
