@@ -13,10 +13,11 @@ Two texts link when their sets of five-word shingles have a Jaccard similarity o
    is a lower bound of the symmetric difference.
 3. The rest are compared exactly on their whole texts.
 
-Texts with equal shingle sets are one node from the start. A block shared by many texts
-gives one pair with its likeliest original for each of them, not all pairs. Most groups are
-connected by then; pairs across components that remain are compared in a second pass, which
-makes the components exact.
+Texts with equal shingle sets are one node from the start. Groups of copies are joined in rounds.
+Each round compares a text with one other at most: the first, in an order drawn for the round,
+of the texts that share a block with it and are not in its component yet. So a group of n copies costs n
+comparisons a round, not all pairs. After some rounds, the pairs across components that the sketches still
+allow are compared, which makes the components exact.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from surveyforge.operators.components import connected_components
 from surveyforge.session import scratch_table, shuffle_partitions
 
 SKETCH_LONGS = 16
+#: Rounds in which each text is compared with one other before the remaining pairs are.
+ROUNDS = 3
 #: Entries that a task gathers before it writes them out by bucket.
 BUFFER = 1 << 20
 
@@ -196,15 +199,25 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 f"{100 + percent} * {distance} <= {100 - percent} * ({a}.n + {b}.n)")
 
     # Texts that share many blocks meet in a sixteenth of them as well. The text that shares most
-    # blocks is the likeliest original of a group of copies: the others are compared with it.
+    # blocks is the likeliest original of a group of copies, so it comes first in the first round.
     spread = members.groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
-    some = members.where("key % 16 = 0").join(spread, "node")
-    hubs = some.groupBy("key").agg(F.max(F.struct("shared", "node"))["node"].alias("a"))
-    pairs = some.join(hubs, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
-    pairs = (pairs.join(nodes.alias("x"), F.expr("a = x.node")).join(nodes.alias("y"), F.expr("b = y.node"))
-             .where(near("x", "y")).select("a", "b"))
-    links = scratch_table(_compared(pairs, nodes, docs, id_col, text_col, percent))
-    joined = connected_components(links, "a", "b")
+    some = scratch_table(members.where("key % 16 = 0").join(spread, "node"))
+    links, joined, turn = None, None, 0
+    while turn < ROUNDS:
+        order = F.xxhash64("node", F.lit(turn)) if turn else F.col("shared")
+        placed = some.select("key", "node", order.alias("place"))
+        placed = placed.withColumn("component", F.col("node")) if links is None else placed.join(joined, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        first = placed.groupBy("key").agg(F.max(F.struct("place", "node", "component")).alias("first"))
+        pairs = placed.join(first, "key").where("component <> first.component").select(
+            F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.place").alias("place")).distinct()
+        pairs = (pairs.join(nodes.alias("x"), F.expr("a = x.node")).join(nodes.alias("y"), F.expr("b = y.node"))
+                 .where(near("x", "y")).groupBy("b").agg(F.max(F.struct("place", "a"))["a"].alias("a")).select("a", "b"))
+        found = scratch_table(_compared(pairs, nodes, docs, id_col, text_col, percent))
+        if links is not None and found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        joined, turn = scratch_table(connected_components(links, "a", "b")), turn + 1
 
     # Blocks whose texts are still apart: every pair across components that the sketches allow.
     labelled = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -213,8 +226,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rest = (open_.alias("x").join(open_.alias("y"), F.expr(
         f"x.key = y.key AND x.node < y.node AND x.component <> y.component AND {near('x', 'y')}"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = _compared(rest, nodes, docs, id_col, text_col, percent)
-    joined = connected_components(links.union(more), "a", "b")
+    more = scratch_table(_compared(rest, nodes, docs, id_col, text_col, percent))
+    if not more.isEmpty():
+        joined = connected_components(links.union(more), "a", "b")
 
     own = profiles.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = own.where("n > 0").groupBy("component").agg(F.min("doc").alias("least"))
