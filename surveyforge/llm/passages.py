@@ -11,11 +11,14 @@
    texts make one more chain. Every exact repeat thus meets a text that holds all of it.
 5. Chains are aligned word by word with the earlier text and extended at both ends. What covers at
    least ``min_words`` words with enough of them equal is a repeated passage.
+
+Where chains need the words of a text, the text comes first and its chains follow in the same sorted
+partition, so each text is sent once, however many chains it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ WINDOW = 20
 GAP_COST = 0.05
 #: Words beside a chain that an extension may cover. Exact repeats that go on for longer have a chain of their own.
 MARGIN = 64
+#: Chains of one text that a task works on; a text with more is sent to several tasks.
+CHAINS_PER_TASK = 50_000
 
 
 def chain(at: list[int], there: list[int]) -> list[list[int]]:
@@ -102,16 +107,30 @@ def align(own: np.ndarray, other: np.ndarray, at: np.ndarray, there: np.ndarray)
 
 
 def _seeds(docs: DataFrame) -> DataFrame:
-    """``seed``, the text's ``node``, its document ``id`` and the seed's word number ``at``."""
+    """``seed``, the text's ``node``, its document ``id`` and the seed's word number ``at``.
+
+    One more row for each document has no ``seed``, but the text's number of words as ``at`` and of characters
+    as ``chars``. A copy of a text that the same task has seen with a smaller id has only that row, as its seeds tell nothing new.
+    """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, tuple] = {}
         for batch in batches:
-            done = 0
+            done, nodes, ids = 0, batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for piece in slices(batch.column(2)):
-                words, _, _, rows = word_hashes(*text_buffer(piece))
+                raw, bounds = text_buffer(piece)
+                words, _, _, rows = word_hashes(raw, bounds)
                 runs = sequence_hashes(words, SHINGLE)
+                # Bytes that begin a character.
+                chars = np.diff(np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[bounds])
                 row, at, seed = [], [], []
                 for i, (a, b) in enumerate(zip(rows[:-1], rows[1:], strict=True)):
+                    id_ = ids[done + i]
+                    key = (id_ is None, id_)
+                    first = seen.get(nodes[done + i])
+                    if first is not None and first <= key:
+                        continue
+                    seen[nodes[done + i]] = key
                     own = runs[a:b - SHINGLE + 1] if b - a >= SHINGLE else runs[:0]
                     if not len(own):
                         continue
@@ -120,15 +139,50 @@ def _seeds(docs: DataFrame) -> DataFrame:
                     row.append(np.full(len(places), done + i))
                     at.append(places)
                     seed.append(own[places])
+                every = np.arange(done, done + len(piece))
+                taken = pa.array(np.concatenate([every, *row]))
+                blank = pa.nulls(len(taken) - len(every), pa.int64())
+                yield pa.record_batch(
+                    [pa.concat_arrays([pa.nulls(len(every), pa.int64()), pa.array(np.concatenate([*seed, runs[:0]]).view(np.int64))]),
+                     batch.column(0).take(taken), batch.column(1).take(taken), pa.array(np.concatenate([np.diff(rows), *at]), pa.int32()),
+                     pa.concat_arrays([pa.array(chars, pa.int64()), blank])],
+                    ["seed", "node", "id", "at", "chars"])
                 done += len(piece)
-                if row:
-                    taken = pa.array(np.concatenate(row))
-                    yield pa.record_batch([pa.array(np.concatenate(seed).view(np.int64)), batch.column(0).take(taken),
-                                           batch.column(1).take(taken), pa.array(np.concatenate(at), pa.int32())],
-                                          ["seed", "node", "id", "at"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("node", "id", "text").mapInArrow(pick, f"seed long, node long, id {kind}, at int")
+    return docs.select("node", "id", "text").mapInArrow(pick, f"seed long, node long, id {kind}, at int, chars long")
+
+
+def _beside_texts(chains: DataFrame, texts: DataFrame, key: str, other: str, work: Callable, schema: str) -> DataFrame:
+    """Run ``work`` on batches of ``chains``, each with the bytes of the text that ``key`` names, in the order of ``key`` and ``other``.
+
+    ``work`` gets a batch of chains of one text, the text's raw bytes, and the hashes, starts and ends of its words.
+    """
+    held = chains.groupBy(key).count().where(F.col("count") > CHAINS_PER_TASK).select(
+        key, (1 + F.floor(F.col("count") / CHAINS_PER_TASK)).cast("int").alias("shares"))
+    shares = F.broadcast(scratch_table(held))  # one row for each CHAINS_PER_TASK chains at most
+    columns = chains.columns
+    split = chains.join(shares, key, "left").select(
+        F.pmod(F.xxhash64(other), F.coalesce("shares", F.lit(1))).cast("int").alias("share"), F.lit(None).cast("string").alias("text"), *columns)
+    wanted = texts.withColumnRenamed("node", key).join(chains.select(key).distinct(), key, "left_semi").join(shares, key, "left")
+    blank = [F.col(key) if c == key else F.lit(None).cast(chains.schema[c].dataType).alias(c) for c in columns]
+    sent = wanted.select(F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)).alias("share"), "text", *blank)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        raw = words = None
+        for batch in batches:
+            own = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
+            cuts = sorted({0, *np.flatnonzero(own).tolist()})
+            for a, b in zip(cuts, [*cuts[1:], len(batch)], strict=True) if len(batch) else ():
+                if own[a]:
+                    raw, bounds = text_buffer(batch.column(1).slice(a, 1))
+                    words, a = word_hashes(raw, bounds)[:3], a + 1
+                if a < b:
+                    yield work(batch.slice(a, b - a).select(columns), raw, *words)
+
+    parts = shuffle_partitions(chains.sparkSession)
+    return sent.unionByName(split).repartition(parts, key, "share").sortWithinPartitions(
+        key, "share", F.col("text").isNull(), other).mapInArrow(each, schema)
 
 
 def _chains(matches: DataFrame) -> DataFrame:
@@ -240,7 +294,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     parts = shuffle_partitions(docs.sparkSession)
     texts = docs.where(F.col(text_col).isNotNull()).select(
         F.xxhash64(text_col).alias("node"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    seeds = scratch_table(_seeds(texts))
+    told = scratch_table(_seeds(texts))
+    seeds = told.where("seed IS NOT NULL").drop("chars")
 
     def with_first(found: DataFrame, key: str) -> DataFrame:
         """Each place of a ``key`` that several texts have, with the first such place."""
@@ -261,47 +316,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # The words of the earlier text around each chain, then those of the text itself.
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, words = None, None
-        for batch in batches:
-            refs, there, kept, moved = batch.column(1).to_pylist(), batch.column(3).to_pylist(), [], []
-            for i, (ref, places) in enumerate(zip(refs, there, strict=True)):
-                if ref != last:
-                    last, words = ref, word_hashes(*text_buffer(batch.column(4).slice(i, 1)))[0]
-                lo = max(0, places[0] - MARGIN)
-                kept.append(words[lo:places[-1] + MARGIN + SHINGLE].tobytes())
-                moved.append([p - lo for p in places])
-            yield pa.record_batch([*batch.columns[:3], pa.array(moved, pa.list_(pa.int32())), pa.array(kept, pa.binary())],
-                                  ["node", "ref", "at", "there", "other"])
-
-    around = chains.join(whole.withColumnRenamed("node", "ref"), "ref").select("node", "ref", "at", "there", "text").mapInArrow(
-        near, "node long, ref long, at array<int>, there array<int>, other binary")
-    around = around.groupBy("node").agg(F.collect_list(F.struct("ref", "at", "there", "other")).alias("chains"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []  # of passages with one earlier text, none lies inside another
-            for i, (node, chains) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                raw, bounds = text_buffer(batch.column(1).slice(i, 1))
-                words, starts, ends, _ = word_hashes(raw, bounds)
-                found = set()
-                for c in chains:
-                    a, b, same = align(words, np.frombuffer(c["other"], np.uint64), np.array(c["at"]), np.array(c["there"]))
-                    if b - a >= min_words and 100 * same >= percent * (b - a):
-                        found.add((c["ref"], a, -b))
-                last, reached = None, 0
-                for ref, a, b in sorted(found):
-                    if ref != last or -b > reached:
-                        last, reached = ref, -b
-                        head = len(raw[:starts[a]].tobytes().decode())
-                        rows.append((node, ref, head, head + len(raw[starts[a]:ends[-b - 1]].tobytes().decode()), -b - a))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["node", "ref", "start", "end", "words"])
-
-    spans = whole.join(around, "node").select("node", "text", "chains").mapInArrow(
-        compare, "node long, ref long, start long, end long, words long")
-    ids = texts.select("node", "id", F.size(F.split(F.trim("text"), r"[ \t-\r]+")).cast("long").alias("words"),
-                       F.length("text").cast("long").alias("chars")).distinct()
+    def near(chains: pa.RecordBatch, raw: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        kept, moved = [], []
+        for places in chains.column(3).to_pylist():
+            lo = max(0, places[0] - MARGIN)
+            kept.append(words[lo:places[-1] + MARGIN + SHINGLE].tobytes())
+            moved.append([p - lo for p in places])
+        return pa.record_batch([*chains.columns[:3], pa.array(moved, pa.list_(pa.int32())), pa.array(kept, pa.binary())],
+                               ["node", "ref", "at", "there", "other"])
+
+    def compare(chains: pa.RecordBatch, raw: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        found = set()
+        for ref, at, there, other in zip(*(chains.column(c).to_pylist() for c in ("ref", "at", "there", "other")), strict=True):
+            lo = max(0, at[0] - MARGIN - SHINGLE)
+            a, b, same = align(words[lo:at[-1] + MARGIN + SHINGLE], np.frombuffer(other, np.uint64), np.array(at) - lo, np.array(there))
+            if b - a >= min_words and 100 * same >= percent * (b - a):
+                found.add((ref, a + lo, -b - lo))
+        rows, last, reached = [], None, 0  # of passages with one earlier text, none lies inside another
+        for ref, a, b in sorted(found):
+            if ref != last or -b > reached:
+                last, reached = ref, -b
+                rows.append((ref, a, -b))
+        refs, first, end = (np.array([r[i] for r in rows], np.int64) for i in range(3))
+        chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)]) if rows else np.zeros(1, np.int64)
+        place = lambda byte: pa.array(chars[byte], pa.int64())
+        return pa.record_batch(
+            [pa.array(np.full(len(rows), chains.column(0)[0].as_py()), pa.int64()), pa.array(refs), place(starts[first] if rows else first),
+             place(ends[end - 1] if rows else end), pa.array(end - first)], ["node", "ref", "start", "end", "words"])
+
+    around = scratch_table(_beside_texts(chains, whole, "ref", "node", near, "node long, ref long, at array<int>, there array<int>, other binary"))
+    spans = _beside_texts(around, whole, "node", "ref", compare, "node long, ref long, start long, end long, words long")
+    ids = told.where("seed IS NULL").select("node", "id", F.col("at").cast("long").alias("words"), "chars").distinct()
     least = ids.groupBy("node").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("rows"))
     owner = least.select(F.col("node").alias("ref"), F.col("least").alias("first_doc"))
     parts_of = spans.join(owner, "ref").join(least.select("node", F.col("least").alias("doc")), "node").select(
