@@ -6,8 +6,8 @@ in ``run_ts`` order and overwrite the description of every loaded question with
 a listed name (in every survey), even with null; an empty description is null.
 Applying them in order leaves each question with the values of the latest
 accepted upload that lists its name, which is what these functions compute.
-The mapping is small (one row per question name and upload), so it is joined by
-broadcast after a row-count check.
+The mapping is small (one row per question name and upload), so Spark joins it by
+broadcast.
 """
 
 from __future__ import annotations
