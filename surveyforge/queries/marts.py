@@ -328,16 +328,15 @@ def title_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = fact_table(spark, tables_dir)
     per_title = fact.select("content_id", mart_column(fact, "enjoyment")).groupBy("content_id").agg(
         F.count(F.lit(1)).alias("experiences"), F.avg("enjoyment").cast("double").alias("mean_enjoyment"))
-    profile = qr.dim_content(spark, tables_dir).groupBy("content_id").agg(
-        F.max_by(F.struct("medianscore", "opencritic_tier", "percentrecommended"), "name").alias("p"))
-    titles = survey_state(spark, tables_dir).content
-    out = per_title.join(profile, "content_id", "left").join(
-        titles, per_title["content_id"] == titles["contentid"], "left")
+    titles = survey_state(spark, tables_dir).content.select(F.col("contentid").alias("content_id"), "content")
+    # A profile belongs to a title if both id and name are the same.
+    profiles = qr.dim_content(spark, tables_dir).withColumnRenamed("name", "content")
+    out = per_title.join(titles, "content_id", "left").join(profiles, ["content_id", "content"], "left")
     return out.select(
         "content_id", "content", "experiences", "mean_enjoyment",
-        F.col("p.medianscore").try_cast("double").alias("critic_median"),
-        F.col("p.opencritic_tier").alias("critic_tier"),
-        F.col("p.percentrecommended").try_cast("double").alias("critic_percent_recommended"),
+        F.col("medianscore").try_cast("double").alias("critic_median"),
+        F.col("opencritic_tier").alias("critic_tier"),
+        F.col("percentrecommended").try_cast("double").alias("critic_percent_recommended"),
     )
 
 
