@@ -20,7 +20,7 @@ _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 @F.pandas_udf(T.DoubleType())
-def _two_sided(z: pd.Series) -> pd.Series:
+def two_sided(z: pd.Series) -> pd.Series:
     """Two-sided p-value of standard normal scores."""
     return z.map(lambda v: None if pd.isna(v) else math.erfc(abs(v) / math.sqrt(2)))
 
@@ -55,7 +55,7 @@ def compare_titles(means: DataFrame, a: int | None, b: int | None) -> DataFrame:
     z = F.when((pairs > 0) & (F.col("values") > 1), F.try_divide(F.col("u") - pairs / 2, spread))
     return stats.select(
         "category", a.alias("contentid_a"), b.alias("contentid_b"), "n_a", "n_b", "mean_a", "mean_b", "median_a", "median_b",
-        F.when(pairs > 0, F.col("u")).alias("u_a"), _two_sided(z).alias("p_value"))
+        F.when(pairs > 0, F.col("u")).alias("u_a"), two_sided(z).alias("p_value"))
 
 
 def language_drift(store_reviews: DataFrame) -> DataFrame:
@@ -200,3 +200,26 @@ def raked_weights(people: DataFrame) -> DataFrame:
 
     weights = cells.groupBy("survey").applyInPandas(rake, "survey STRING, age_group STRING, region STRING, weight DOUBLE")
     return people.join(weights, ["survey", "age_group", "region"])
+
+
+def negative_bursts(reviews: DataFrame, days: int = 28, least: int = 3) -> DataFrame:
+    """Runs of days on which a title drew unusually many negative reviews.
+
+    ``reviews`` has ``id``, ``created`` and ``voted_up``. A day counts with at least ``least`` negative reviews, and more than
+    the mean plus three standard deviations of the ``days`` before it. Titles are watched once they have that many days behind
+    them. Sums over whole numbers keep the comparison exact.
+    """
+    daily = reviews.where("created IS NOT NULL").groupBy("id", F.to_date("created").alias("day")).agg(F.count_if(~F.col("voted_up")).alias("bad"))
+    number = F.unix_date("day")
+    title = Window.partitionBy("id")
+    before = title.orderBy(number).rangeBetween(-days, -1)
+    seen = daily.select("id", "day", "bad", number.alias("number"), F.min(number).over(title).alias("first"),
+                        F.coalesce(F.sum("bad").over(before), F.lit(0)).alias("total"),
+                        F.coalesce(F.sum(F.col("bad") * F.col("bad")).over(before), F.lit(0)).alias("squares"))
+    above = days * F.col("bad") - F.col("total")
+    burst = seen.where((F.col("number") >= F.col("first") + days) & (F.col("bad") >= least) & (above > 0)
+                       & (above * above > 9 * (days * F.col("squares") - F.col("total") * F.col("total"))))
+    run = F.col("number") - F.row_number().over(title.orderBy("number"))
+    return burst.withColumn("run", run).groupBy("id", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("bad").alias("negative_reviews"),
+        (F.min_by("total", "day") / days).alias("usual_per_day")).drop("run")
