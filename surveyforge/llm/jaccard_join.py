@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyforge.llm.rows import packed
 from surveyforge.llm.words import mix, shingle_sets
 from surveyforge.operators.components import connected_components
 from surveyforge.session import scratch_table, shuffle_partitions
@@ -249,6 +250,6 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     kept = first.select("kept.id", "kept.mark").union(
         found.where("n_shingles = 0").select(id_col, "text_hash").distinct()).select(
         F.col("id").alias("kept_id"), F.col("mark").alias("kept_mark"))
-    rows = docs.withColumn("own_mark", F.xxhash64(text_col))
-    same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col("own_mark") == F.col("kept_mark"))
-    return rows.join(kept, same).dropDuplicates([id_col, "own_mark"]).select(*docs.columns)
+    rows = packed(docs, F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_mark"))
+    same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_mark") == F.col("kept_mark"))
+    return rows.join(kept, same).dropDuplicates(["own_id", "own_mark"]).select("row.*")

@@ -84,8 +84,9 @@ def mix(docs: DataFrame, levels: dict[str, str], weights: Weights, tokens: Colum
     """
     own = [c for c in docs.columns if c != "epoch"]
     at = [f"level_{i}" for i in range(len(levels))]
-    marked = docs.select(*own, *[F.expr(e).alias(a) for e, a in zip(levels.values(), at, strict=True)], F.xxhash64(*own).alias("mark"))
-    spots = scratch_table(marked.withColumn("tokens", (token_estimate() if tokens is None else tokens).cast("long")).select(*at, "mark", "tokens"))
+    places = [F.expr(e).alias(a) for e, a in zip(levels.values(), at, strict=True)]
+    mark = F.xxhash64(*own).alias("mark")
+    spots = scratch_table(docs.select(*places, mark, (token_estimate() if tokens is None else tokens).cast("long").alias("tokens")))
     sizes = {tuple(r[:-1]): r[-1] for r in spots.groupBy(*at).agg(F.sum("tokens")).collect()}
     given = leaf_budgets(sizes, {n: weights.get(n, {}) for n in levels}, sum(sizes.values()) if budget is None else budget, epochs)
 
@@ -115,5 +116,6 @@ def mix(docs: DataFrame, levels: dict[str, str], weights: Weights, tokens: Colum
     plan = plan.join(ends.select(*[F.col(a).alias(f"end_{a}") for a in at], "end"),
                      [F.col(a).eqNullSafe(F.col(f"end_{a}")) for a in at], "left").select(*at, "whole", "end")
     times = F.col("whole") + F.when(draw <= F.col("end"), 1).otherwise(0)
-    return planned(marked, plan).withColumn("times", times).where("times > 0").select(
-        *own, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("epoch"))
+    rows = docs.select(F.struct(*own).alias("row"), mark, *places)
+    return planned(rows, plan).withColumn("times", times).where("times > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("epoch")).select("row.*", "epoch")

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyforge.llm.rows import packed
 from surveyforge.llm.words import SHINGLE, sequence_hashes, slices, text_buffer, word_hashes
 from surveyforge.session import scratch_table, shuffle_partitions
 
@@ -364,10 +365,11 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
     """
     spans = passages.groupBy(F.col("doc").alias("cut_doc"), F.col("node").alias("cut_node")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    cut = F.expr(f"""aggregate(spans, struct(cast('' as string) as kept, cast(0 as long) as done),
-        (s, x) -> struct(concat(s.kept, substring(`{text_col}`, cast(s.done + 1 as int), cast(greatest(x.start - s.done, 0) as int))) as kept,
+    cut = F.expr("""aggregate(spans, struct(cast('' as string) as kept, cast(0 as long) as done),
+        (s, x) -> struct(concat(s.kept, substring(own_text, cast(s.done + 1 as int), cast(greatest(x.start - s.done, 0) as int))) as kept,
                          greatest(s.done, x.end) as done),
-        s -> trim(concat(s.kept, substring(`{text_col}`, cast(s.done + 1 as int)))))""")
-    joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("cut_doc")) & (F.xxhash64(text_col) == F.col("cut_node")), "left")
-    text = F.when(F.col("spans").isNull(), F.col(text_col)).otherwise(cut)
-    return joined.withColumn(text_col, text).where(F.col("spans").isNull() | (F.col(text_col) != "")).select(*docs.columns)
+        s -> trim(concat(s.kept, substring(own_text, cast(s.done + 1 as int)))))""")
+    rows = packed(docs, F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"))
+    joined = rows.join(spans, F.col("own_id").eqNullSafe(F.col("cut_doc")) & (F.xxhash64("own_text") == F.col("cut_node")), "left")
+    left = joined.withColumn("left", F.when(F.col("spans").isNull(), F.col("own_text")).otherwise(cut)).where("spans IS NULL OR left <> ''")
+    return left.select(F.col("row").withField(f"`{text_col}`", F.col("left")).alias("row")).select("row.*")

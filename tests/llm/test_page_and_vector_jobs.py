@@ -55,6 +55,43 @@ def test_text_after_marked_inline_elements_and_in_headings_stays():
     assert main_text(page, []).split("\n\n") == ["Related work", "One two three", "Four", "Five six"]
 
 
+def test_a_listed_word_in_a_name_does_not_drop_a_topic():
+    page = """<body><article><section id="search-algorithms"><p>One</section><div class="related-work">Two</div><p>If <math><mi>x</mi><mo>=</mo>
+        <mn>1</mn></math> holds<div class="ad-slot-2">Buy</div><ol class="comment-list"><li>Nice</ol><div title="hidden class">Three</div></article>"""
+    assert main_text(page, []).split("\n\n") == ["One", "Two", "If x= 1 holds", "Three"]
+
+
+def test_forms_and_headers():
+    around = "<body><form id=form1 action=x><header><h1>Site</h1></header><div><h2>Title</h2><p>Text {0}</p></div><div class=footer>f</div></form></body>"
+    assert main_text(around.format("long enough"), []) == "Title\n\nText long enough"
+    assert main_text("<nav>Home</nav><form><label>Name</label></form>", []) == ""
+    assert main_text("<main><header><h1>Title</h1></header><p>Text<form><p>Your mail</form></main>", []) == "Title\n\nText"
+
+
+def test_deeply_nested_page(spark):
+    depth = 10_000
+    page = "".join(f"<div>{i} " for i in range(depth)) + "<nav>menu</nav>end" + "</div>" * depth
+    row, = extract_text(spark.createDataFrame([("u", page)], "url string, html string")).collect()
+    assert row.text.split("\n\n") == [*map(str, range(depth)), "end"]
+
+
+def test_text_of_the_site_goes_where_no_article_is_marked(spark):
+    page = "<body><div><a>Home</a></div><ul><li>News<li>About us</ul><h1>Title {0}</h1><div><p>Some text on {0}</p>{1}</div><div>All rights</div></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(f"topic number {i}", "<p>More</p>" * (i % 3))) for i in range(40)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<p>The same long text in both versions</p><p>Version {i}</p>") for i in range(2)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(40)
+    got = {r.page_id: r.text.split("\n\n") for r in extract_text(table).collect()}
+    assert all(got[i] == [f"Title topic number {i}", f"Some text on topic number {i}", *["More"] * (i % 3)] for i in range(40))
+    assert [got[100 + i] for i in range(2)] == [["The same long text in both versions", f"Version {i}"] for i in range(2)]
+
+
+def test_own_columns_of_pages_stay(spark):
+    names = ["place", "fixed", "site", "host", "row", "part", "text"]
+    table = spark.createDataFrame([("u", "<p>a", *names)], ["url", "html", *names])
+    got, = extract_text(table).collect()
+    assert tuple(got) == ("u", "<p>a", *names[:-1], "a")
+
+
 def vectors():
     random = np.random.default_rng(7)
     far = random.standard_normal((900, 24))
