@@ -24,20 +24,14 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from surveyforge.functions.text import NULL_TOKENS, ntz_literal
-from surveyforge.operators.keys import assign_ids, max_value
+from surveyforge.operators.keys import max_value
 from surveyforge.plans.quality import validation_gate
-from surveyforge.plans.survey_load import (
-    EXPERIENCE_KEY,
-    clean_lines,
-    gate_from,
-    question_columns,
-    unpivot_answers,
-)
-from surveyforge.session import reliable_checkpoint
+from surveyforge.plans.survey_load import EXPERIENCE_KEY, StoredSurvey, merge_uploads
+from surveyforge.session import side_by_side
 from surveyforge.sources.landing import csv_scan, run_folder
 from surveyforge.sources.sinks import path_exists, read_text_file, write_text_file
 
@@ -119,10 +113,13 @@ class SurveyWarehouse:
         maxima["content"] = max_value(seed, "contentid")
         self._commit(INITIAL_RUN, INITIAL_RUN, maxima)
 
-    def _write(self, name: str, df: DataFrame, label: str) -> None:
-        out = df.withColumn("load_run", F.lit(label))
+    def _write(self, name: str, df: DataFrame, label: str, id_col: str | None = None) -> int | None:
+        """Write ``df`` as a partition of the table; returns the largest ``id_col``, if one is named and there are rows."""
+        seen = Observation()
+        out = df.withColumn("load_run", F.lit(label)).observe(seen, F.max(id_col or F.lit(None).cast("long")).alias("last"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_run").parquet(os.path.join(self.root, name)))
+        return seen.get["last"]
 
     # -- loading -----------------------------------------------------------
     def load_upload(self, upload: DataFrame, run_ts: datetime, tokens=NULL_TOKENS) -> bool:
@@ -130,61 +127,24 @@ class SurveyWarehouse:
         label = run_folder(run_ts)
         if self.is_loaded(label):
             return True
-        lines = clean_lines(upload, tokens)
-        long = reliable_checkpoint(unpivot_answers(lines, question_columns(upload)))
-        gate = gate_from(lines, long).first()
-        if gate is not None and not gate["accepted"]:
+        top = self.max_ids()
+        stored = {name: self.table(name) for name in SCHEMAS}
+        added = merge_uploads(upload, StoredSurvey(
+            stored["content"], stored["survey"], stored["surveyquestions"], stored["experience"], stored["surveyanswers"],
+            {key: top[name] for name, key in ID_COLUMNS.items()}), tokens)
+        if not added.gate.where("NOT accepted").isEmpty():
             self._write("quarantine", upload, label)
             return False
 
-        top = self.max_ids()
-        content = self.table("content")
-        new_titles = long.select("content").distinct().join(content.select("content"), "content", "left_anti")
-        new_titles = assign_ids(new_titles, ["content"], "contentid", start=top["content"])
-        all_titles = content.unionByName(new_titles.select("contentid", "content"))
-
-        surveys = self.table("survey")
-        new_surveys = long.select("survey").distinct().join(surveys.select("survey"), "survey", "left_anti")
-        new_surveys = assign_ids(new_surveys, ["survey"], "surveyid", start=top["survey"])
-
-        questions = self.table("surveyquestions")
-        pairs = long.select("survey", "question").distinct()
-        new_questions = pairs.join(questions.select("survey", "question"), ["survey", "question"], "left_anti")
-        new_questions = assign_ids(new_questions, ["survey", "question"], "questionid",
-                                   start=top["surveyquestions"])
-        all_questions = questions.select("survey", "question", "questionid").unionByName(
-            new_questions.select("survey", "question", "questionid"))
-
-        keyed = long.join(reliable_checkpoint(all_titles), "content")
-        experiences = self.table("experience")
-        exp_keys = keyed.select(*EXPERIENCE_KEY).distinct()
-        new_exps = exp_keys.join(experiences.select(*EXPERIENCE_KEY), list(EXPERIENCE_KEY), "left_anti")
-        new_exps = assign_ids(new_exps, list(EXPERIENCE_KEY), "experienceid", start=top["experience"])
-        all_exps = experiences.select("experienceid", *EXPERIENCE_KEY).unionByName(
-            new_exps.select("experienceid", *EXPERIENCE_KEY))
-
-        # The gate guarantees one answer per cell within an upload; exact repeats collapse.
-        cells = keyed.groupBy(*EXPERIENCE_KEY, "question").agg(F.min("answer").alias("answer"))
-        cells = cells.join(all_exps, list(EXPERIENCE_KEY)).join(
-            reliable_checkpoint(all_questions), ["survey", "question"])
-        answers = self.table("surveyanswers")
-        new_answers = cells.select("answer", "experienceid", "questionid").join(
-            answers.select("experienceid", "questionid"), ["experienceid", "questionid"], "left_anti")
-        # Cut the lineage to the table being appended to before writing into it.
-        new_answers = reliable_checkpoint(new_answers)
-
         # Each attempt has a partition of its own, so rows of one that failed never come back.
         part = f"{label}-{uuid.uuid4().hex}"
-        self._write("content", new_titles.select("contentid", "content"), part)
-        self._write("survey", new_surveys.select("surveyid", "survey"), part)
-        self._write("surveyquestions", new_questions.select(
-            "survey", "questionid", "question", F.lit(None).cast("string").alias("questiondescription")), part)
-        self._write("experience", new_exps.select("experienceid", *EXPERIENCE_KEY), part)
-        self._write("surveyanswers", new_answers, part)
+        new_rows = {
+            "content": added.content, "survey": added.surveys, "surveyquestions": added.questions,
+            "experience": added.experiences.select("experienceid", *EXPERIENCE_KEY),
+            "surveyanswers": added.answers.select("answer", "experienceid", "questionid")}
+        largest = side_by_side(*[lambda name=name, df=df: self._write(name, df, part, ID_COLUMNS.get(name)) for name, df in new_rows.items()])
         # Maxima of the new rows only (they all lie above the previous maxima).
-        new_rows = {"content": new_titles, "survey": new_surveys, "surveyquestions": new_questions,
-                    "experience": new_exps}
-        maxima = {name: max(top[name], max_value(df, ID_COLUMNS[name])) for name, df in new_rows.items()}
+        maxima = {name: max(top[name], last or 0) for name, last in zip(new_rows, largest, strict=True) if name in top}
         self._commit(label, part, maxima)
         return True
 
