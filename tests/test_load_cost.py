@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from test_small_cases import BASE, content, wide
 
-from surveyforge.plans.survey_load import load_state
+from surveyforge.plans.survey_load import load_state, unseen_by_upload
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_load_holds_no_answers_in_memory(spark):
@@ -12,3 +16,9 @@ def test_load_holds_no_answers_in_memory(spark):
     loaded = load_state(wide(spark, BASE), content(spark))
     assert loaded.answers.count() > 0
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+
+
+def test_uploads_are_compared_by_response_not_by_answer(spark):
+    found = unseen_by_upload(load_state(wide(spark, BASE), content(spark)))
+    assert "Generate" not in plan(found)
+    assert sum(r.new_experiences for r in found.collect()) == 3
