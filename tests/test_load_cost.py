@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from test_small_cases import BASE, content, wide
 
+from surveyforge import state
 from surveyforge.plans.survey_load import load_state, unseen_by_upload
+from surveyforge.queries import marts as qm
 
 
 def plan(df) -> str:
@@ -22,3 +24,12 @@ def test_uploads_are_compared_by_response_not_by_answer(spark):
     found = unseen_by_upload(load_state(wide(spark, BASE), content(spark)))
     assert "Generate" not in plan(found)
     assert sum(r.new_experiences for r in found.collect()) == 3
+
+
+def test_respondent_sketches_grow_with_their_title(spark, scratch_dir):
+    wide(spark, BASE).write.parquet(f"{scratch_dir}/survey_export.parquet")
+    content(spark).write.parquet(f"{scratch_dir}/content.parquet")
+    found = qm.approx_distinct_respondents(spark, scratch_dir)
+    assert "hll_sketch_agg" in plan(found) and "approx_count_distinct" not in plan(found)
+    exact = state.peek("survey", spark, scratch_dir).experiences.selectExpr("contentid", "respondentid").distinct().groupBy("contentid").count()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))
