@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from surveyforge.functions.text import ntz_literal
 from surveyforge.plans import reviews
 from surveyforge.plans.warehouse import SurveyWarehouse
+from surveyforge.session import side_by_side
 from surveyforge.sources.sinks import path_exists
 
 REVIEW_LISTING_SCHEMA = "path STRING, run_ts TIMESTAMP_NTZ, landed_at TIMESTAMP_NTZ, body STRING"
@@ -91,15 +92,15 @@ def stream_review_files(spark: SparkSession, landing: str, root: str, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = reviews.documents(batch)
         numbered = reviews.number_files(docs, start=_next_file_no(spark, root, batch_id))
-        numbered = numbered.persist()
-        try:
-            files = numbered.select("path", "file_no", F.lit(batch_id).cast("long").alias("batch"))
-            for name, df in {**_history_frames(numbered), "files": files}.items():
-                out = df if name == "files" else df.withColumn("batch", F.lit(batch_id).cast("long"))
-                (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch").parquet(os.path.join(root, name)))
-        finally:
-            numbered.unpersist()
+        files = numbered.select("path", "file_no")
+
+        def write(name: str, rows: DataFrame) -> None:
+            (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(os.path.join(root, name)))
+
+        # The parsed documents are written already: each table reads the fields that it needs.
+        side_by_side(*[lambda name=name, rows=rows: write(name, rows) for name, rows in _history_frames(numbered).items()])
+        write("files", files)
 
     _run(listing, checkpoint, handle)
 
