@@ -20,6 +20,7 @@ from surveyforge.plans.survey_load import (
     UPLOAD,
     StoredSurvey,
     SurveyState,
+    answer_rows,
     clean_lines,
     complete_lines,
     merge_uploads,
@@ -52,17 +53,19 @@ def merge_titles(state: SurveyState) -> tuple[SurveyState, DataFrame]:
     def others(rows: DataFrame) -> DataFrame:
         return rows.join(canonical, "contentid", "left_anti").select(*rows.columns)
 
-    own = [c for c in state.experiences.columns if c not in (*EXPERIENCE_KEY, "experienceid")]
-    joined = scratch_table(moved(state.experiences).groupBy(*EXPERIENCE_KEY).agg(
-        F.min("experienceid").alias("experienceid"), *[F.min_by(c, "experienceid").alias(c) for c in own], F.count(F.lit(1)).alias("merged")))
-    experiences = others(state.experiences).withColumn("merged", F.lit(1).cast("long")).unionByName(joined)
-
-    rest = [c for c in state.answers.columns if c not in (*EXPERIENCE_KEY, "questionid", "experienceid")]
-    answers = moved(state.answers).groupBy(*EXPERIENCE_KEY, "questionid").agg(*[F.min_by(c, "experienceid").alias(c) for c in rest])
-    answers = answers.join(joined.select("experienceid", *EXPERIENCE_KEY), list(EXPERIENCE_KEY)).select(*state.answers.columns)
+    # Whole responses are combined, so the answers of one cross the network as one row.
+    mine = ["experienceid", *EXPERIENCE_KEY, "content", "first_run", "answers", "answer_runs"]
+    first = lambda i: F.when(F.get("answers", F.lit(i)).isNotNull(), F.struct(
+        "experienceid", F.get("answers", F.lit(i)).alias("answer"), F.get("answer_runs", F.lit(i)).alias("run")))
+    cells = F.array(*[F.min(first(i)) for i in range(len(state.asked))])
+    joined = scratch_table(moved(state.given.select(*mine)).groupBy(*EXPERIENCE_KEY, "content").agg(
+        F.min(F.struct("experienceid", "first_run")).alias("e"), cells.alias("cells"), F.count(F.lit(1)).alias("merged")))
+    joined = joined.select("e.*", *EXPERIENCE_KEY, "content", F.col("cells.answer").alias("answers"), F.col("cells.run").alias("answer_runs"), "merged")
+    given = others(state.given.select(*mine)).withColumn("merged", F.lit(1).cast("long")).unionByName(joined)
     content = state.content.join(variants.where("contentid <> canonical_id").select("contentid"), "contentid", "left_anti")
-    return replace(state, content=content.select(*state.content.columns), experiences=experiences.drop("merged"),
-                   answers=others(state.answers).unionByName(answers)), experiences.select("experienceid", "contentid", "merged")
+    return replace(
+        state, content=content.select(*state.content.columns), experiences=given.select(*state.experiences.columns), given=given.drop("merged"),
+        answers=answer_rows(given, state.asked, state.questions)), given.select("experienceid", "contentid", "merged")
 
 
 def under_canonical_titles(wide: DataFrame, content: DataFrame) -> DataFrame:

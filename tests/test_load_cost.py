@@ -5,6 +5,7 @@ from __future__ import annotations
 from test_small_cases import BASE, content, wide
 
 from surveyforge import state
+from surveyforge.plans.corrections import merge_titles
 from surveyforge.plans.survey_load import load_state, unseen_by_upload
 from surveyforge.queries import marts as qm
 
@@ -33,3 +34,10 @@ def test_respondent_sketches_grow_with_their_title(spark, scratch_dir):
     assert "hll_sketch_agg" in plan(found) and "approx_count_distinct" not in plan(found)
     exact = state.peek("survey", spark, scratch_dir).experiences.selectExpr("contentid", "respondentid").distinct().groupBy("contentid").count()
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))
+
+
+def test_merged_titles_combine_whole_responses(spark):
+    again = [("R1", BASE[0][1], "ALPHA", *BASE[0][3:])]
+    merged, counts = merge_titles(load_state(wide(spark, BASE + again), content(spark)))
+    assert sorted(r.merged for r in counts.collect()) == [1, 1, 2]
+    assert merged.given.count() == 3
