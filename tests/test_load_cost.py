@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from test_small_cases import BASE, content, wide
+from test_small_cases import BASE, content, mapping, wide
 
 from surveyforge import state
 from surveyforge.plans.corrections import merge_titles
@@ -36,6 +36,16 @@ def test_respondent_sketches_grow_with_their_title(spark, scratch_dir):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))
 
 
+def test_flags_are_counted_without_a_row_per_flag_and_experience(spark, scratch_dir):
+    wide(spark, BASE).write.parquet(f"{scratch_dir}/survey_export.parquet")
+    content(spark).write.parquet(f"{scratch_dir}/content.parquet")
+    mapping(spark).write.parquet(f"{scratch_dir}/question_mapping.parquet")
+    rates = qm.flag_rates_per_title(spark, scratch_dir)
+    assert "Expand" not in plan(rates)
+    assert sorted((r.flag, r.answered, r.selected) for r in rates.collect()) == [
+        ("fast_paced_bool", 1, 0), ("fast_paced_bool", 2, 2), ("tense_bool", 2, 1)]
+
+
 def test_merged_titles_combine_whole_responses(spark):
     again = [("R1", BASE[0][1], "ALPHA", *BASE[0][3:])]
     merged, counts = merge_titles(load_state(wide(spark, BASE + again), content(spark)))
