@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from surveyforge.llm.rows import packed
 from surveyforge.llm.words import mix, shingle_sets
-from surveyforge.operators.components import connected_components
+from surveyforge.operators.components import connected_components, joined_components
 from surveyforge.session import scratch_table, shuffle_partitions
 
 SKETCH_LONGS = 16
@@ -203,11 +203,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # blocks is the likeliest original of a group of copies, so it comes first in the first round.
     spread = members.groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
     some = scratch_table(members.where("key % 16 = 0").join(spread, "node"))
-    links, joined, turn = None, None, 0
+    joined, turn = None, 0
     while turn < ROUNDS:
         order = F.xxhash64("node", F.lit(turn)) if turn else F.col("shared")
         placed = some.select("key", "node", order.alias("place"))
-        placed = placed.withColumn("component", F.col("node")) if links is None else placed.join(joined, "node", "left").withColumn(
+        placed = placed.withColumn("component", F.col("node")) if joined is None else placed.join(joined, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
         first = placed.groupBy("key").agg(F.max(F.struct("place", "node", "component")).alias("first"))
         pairs = placed.join(first, "key").where("component <> first.component").select(
@@ -215,10 +215,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         pairs = (pairs.join(nodes.alias("x"), F.expr("a = x.node")).join(nodes.alias("y"), F.expr("b = y.node"))
                  .where(near("x", "y")).groupBy("b").agg(F.max(F.struct("place", "a"))["a"].alias("a")).select("a", "b"))
         found = scratch_table(_compared(pairs, nodes, docs, id_col, text_col, percent))
-        if links is not None and found.isEmpty():
+        if joined is not None and found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        joined, turn = scratch_table(connected_components(links, "a", "b")), turn + 1
+        joined = scratch_table(connected_components(found, "a", "b") if joined is None else joined_components(joined, found, "a", "b"))
+        turn += 1
 
     # Blocks whose texts are still apart: every pair across components that the sketches allow.
     labelled = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -229,7 +229,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     more = scratch_table(_compared(rest, nodes, docs, id_col, text_col, percent))
     if not more.isEmpty():
-        joined = connected_components(links.union(more), "a", "b")
+        joined = joined_components(joined, more, "a", "b")
 
     own = profiles.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = own.where("n > 0").groupBy("component").agg(F.min("doc").alias("least"))

@@ -35,6 +35,17 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return links.union(roots).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
 
 
+def joined_components(components: DataFrame, edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``components`` (``node``, ``component``) after further ``edges``, of which only those between components are worked on."""
+    for end in (src, dst):
+        own = components.select(F.col("node").alias(end), F.col("component").alias("own"))
+        edges = edges.join(own, end, "left").withColumn(end, F.coalesce("own", end)).drop("own")
+    merged = scratch_table(connected_components(edges, src, dst))
+    moved = components.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+    return moved.select("node", F.coalesce("into", "component").alias("component")).union(
+        merged.join(components, "node", "left_anti"))
+
+
 def _settled(links: DataFrame) -> tuple[DataFrame, tuple]:
     """The written edges and a checksum of them, taken while they are written."""
     seen = Observation()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from surveyforge.operators.components import connected_components
+from surveyforge.operators.components import connected_components, joined_components
 
 
 def components(spark, edges):
@@ -27,3 +27,11 @@ def test_star_loop_repeats_and_nulls(spark):
 
 def test_no_edges(spark):
     assert components(spark, []) == {}
+
+
+def test_further_edges_join_whole_components(spark):
+    table = lambda edges: spark.createDataFrame(edges, "a long, b long")
+    first, more = [(5, 6), (6, 7), (2, 9), (20, 21)], [(7, 9), (30, 31), (31, 1), (20, 20), (21, 20), (None, 5)]
+    before = connected_components(table(first), "a", "b")
+    rows = joined_components(before, table(more), "a", "b").collect()
+    assert sorted(map(tuple, rows)) == sorted(components(spark, first + more).items())
