@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from test_small_cases import BASE, content, mapping, wide
 
 from surveyforge import state
 from surveyforge.plans.corrections import merge_titles
 from surveyforge.plans.survey_load import load_state, unseen_by_upload
 from surveyforge.queries import marts as qm
+from surveyforge.session import scratch_table
 
 
 def plan(df) -> str:
@@ -36,6 +38,13 @@ def test_respondent_sketches_grow_with_their_title(spark, scratch_dir):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))
 
 
+def test_one_value_of_a_split_table_is_read_alone(spark):
+    table = scratch_table(spark.range(60).withColumn("month", F.expr("date_add(DATE '2024-01-01', int(id % 3))")), "month")
+    one = table.where("month = DATE '2024-01-02'")
+    assert sorted(r.id for r in one.collect()) == list(range(1, 60, 3))
+    assert "PartitionFilters: [isnotnull(month" in one._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flags_are_counted_without_a_row_per_flag_and_experience(spark, scratch_dir):
     wide(spark, BASE).write.parquet(f"{scratch_dir}/survey_export.parquet")
     content(spark).write.parquet(f"{scratch_dir}/content.parquet")
