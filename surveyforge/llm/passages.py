@@ -154,32 +154,39 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return docs.select("node", "id", "text").mapInArrow(pick, f"seed long, node long, id {kind}, at int, chars long")
 
 
-def _beside_texts(chains: DataFrame, texts: DataFrame, key: str, other: str, work: Callable, schema: str) -> DataFrame:
+def _shares(chains: DataFrame, key: str) -> DataFrame:
+    """Number of tasks (``shares``) for each text with more chains than one task works on; there is a row for each ``CHAINS_PER_TASK`` chains at most."""
+    held = chains.groupBy(key).count().where(F.col("count") > CHAINS_PER_TASK)
+    return scratch_table(held.select(key, (1 + F.floor(F.col("count") / CHAINS_PER_TASK)).cast("int").alias("shares")))
+
+
+def _beside_texts(chains: DataFrame, texts: DataFrame, key: str, other: str, shares: DataFrame, work: Callable, schema: str) -> DataFrame:
     """Run ``work`` on batches of ``chains``, each with the bytes of the text that ``key`` names, in the order of ``key`` and ``other``.
 
     ``work`` gets a batch of chains of one text, the text's raw bytes, and the hashes, starts and ends of its words.
+    Texts are shuffled once; those without chains are passed over where they arrive.
     """
-    held = chains.groupBy(key).count().where(F.col("count") > CHAINS_PER_TASK).select(
-        key, (1 + F.floor(F.col("count") / CHAINS_PER_TASK)).cast("int").alias("shares"))
-    shares = F.broadcast(scratch_table(held))  # one row for each CHAINS_PER_TASK chains at most
-    columns = chains.columns
+    shares, columns = F.broadcast(shares), chains.columns
     split = chains.join(shares, key, "left").select(
         F.pmod(F.xxhash64(other), F.coalesce("shares", F.lit(1))).cast("int").alias("share"), F.lit(None).cast("string").alias("text"), *columns)
-    wanted = texts.withColumnRenamed("node", key).join(chains.select(key).distinct(), key, "left_semi").join(shares, key, "left")
     blank = [F.col(key) if c == key else F.lit(None).cast(chains.schema[c].dataType).alias(c) for c in columns]
-    sent = wanted.select(F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)).alias("share"), "text", *blank)
+    sent = texts.withColumnRenamed("node", key).join(shares, key, "left").select(
+        F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)).alias("share"), "text", *blank)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = words = None
+        text = read = None
         for batch in batches:
             own = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
             cuts = sorted({0, *np.flatnonzero(own).tolist()})
             for a, b in zip(cuts, [*cuts[1:], len(batch)], strict=True) if len(batch) else ():
                 if own[a]:
-                    raw, bounds = text_buffer(batch.column(1).slice(a, 1))
-                    words, a = word_hashes(raw, bounds)[:3], a + 1
+                    text, read = batch.column(1).slice(a, 1), None
+                    a += 1
                 if a < b:
-                    yield work(batch.slice(a, b - a).select(columns), raw, *words)
+                    if read is None:
+                        raw, bounds = text_buffer(text)
+                        read = (raw, *word_hashes(raw, bounds)[:3])
+                    yield work(batch.slice(a, b - a).select(columns), *read)
 
     parts = shuffle_partitions(chains.sparkSession)
     return sent.unionByName(split).repartition(parts, key, "share").sortWithinPartitions(
@@ -345,8 +352,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             [pa.array(np.full(len(rows), chains.column(0)[0].as_py()), pa.int64()), pa.array(refs), place(starts[first] if rows else first),
              place(ends[end - 1] if rows else end), pa.array(end - first)], ["node", "ref", "start", "end", "words"])
 
-    around = scratch_table(_beside_texts(chains, whole, "ref", "node", near, "node long, ref long, at array<int>, there array<int>, other binary"))
-    spans = _beside_texts(around, whole, "node", "ref", compare, "node long, ref long, start long, end long, words long")
+    around = _beside_texts(chains, whole, "ref", "node", _shares(chains, "ref"), near, "node long, ref long, at array<int>, there array<int>, other binary")
+    spans = _beside_texts(around, whole, "node", "ref", _shares(chains, "node"), compare, "node long, ref long, start long, end long, words long")
     ids = told.where("seed IS NULL").select("node", "id", F.col("at").cast("long").alias("words"), "chars").distinct()
     least = ids.groupBy("node").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("rows"))
     owner = least.select(F.col("node").alias("ref"), F.col("least").alias("first_doc"))

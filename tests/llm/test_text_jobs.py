@@ -90,6 +90,15 @@ def test_passages_whose_pieces_stand_in_earlier_texts(spark):
     assert {(r.doc, r.first_doc, docs[r.doc][r.start:r.end]) for r in found} == {(d, *p) for d, p in planted.items()}
 
 
+def test_passages_shuffle_each_text_once_per_comparison(spark):
+    said = [f"w{i}" for i in range(90)]  # made-up words
+    rows = [(1, " ".join(said)), (2, " ".join([*said[:70], "x", "y"])), (3, "a text without repeats")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2 and "LeftSemi" not in plan
+    assert [(r.doc, r.first_doc, r.start, r.words) for r in found.collect()] == [(2, 1, 0, 70)]
+
+
 def test_packing_round_trip(spark):
     w = Writer(3)
     texts = ["", None, "Don't stop... 3.5% of ΣΑΣ, İstanbul! <|endoftext|>", "\x1c a b ,. ..", w.text(9000), *(w.text(n) for n in range(1, 900, 9))]
