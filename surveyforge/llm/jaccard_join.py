@@ -14,10 +14,10 @@ Two texts link when their sets of five-word shingles have a Jaccard similarity o
 3. The rest are compared exactly on their whole texts.
 
 Texts with equal shingle sets are one node from the start. Groups of copies are joined in rounds.
-Each round compares a text with one other at most: the first, in an order drawn for the round,
-of the texts that share a block with it and are not in its component yet. So a group of n copies costs n
-comparisons a round, not all pairs. After some rounds, the pairs across components that the sketches still
-allow are compared, which makes the components exact.
+Each round compares a text with one other at most that shares a block with it. In the first round that is the
+likeliest original; later it is a text of the largest component in the block, for texts that are not in it yet.
+So a group of n copies costs n comparisons a round, not all pairs. After some rounds, the pairs across
+components that the sketches still allow are compared, which makes the components exact.
 """
 
 from __future__ import annotations
@@ -199,32 +199,42 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return (f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND "
                 f"{100 + percent} * {distance} <= {100 - percent} * ({a}.n + {b}.n)")
 
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Linked pairs among the candidates ``a``, ``b`` of a round; each ``b`` is compared with the allowed ``a`` of the highest ``place``."""
+        allowed = pairs.distinct().join(nodes.alias("x"), F.expr("a = x.node")).join(nodes.alias("y"), F.expr("b = y.node")).where(near("x", "y"))
+        best = allowed.groupBy("b").agg(F.max(F.struct("place", "a"))["a"].alias("a")).select("a", "b")
+        return scratch_table(_compared(best, nodes, docs, id_col, text_col, percent))
+
+    def apart(blocks: DataFrame, joined: DataFrame) -> DataFrame:
+        """``key``, ``node`` and ``component`` of the blocks whose texts are in several components."""
+        labelled = blocks.select("key", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        several = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+        return scratch_table(labelled.join(several.select("key"), "key", "left_semi").select("key", "node", "component"))
+
     # Texts that share many blocks meet in a sixteenth of them as well. The text that shares most
     # blocks is the likeliest original of a group of copies, so it comes first in the first round.
-    spread = members.groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
+    spread = members.groupBy("node").agg(F.count(F.lit(1)).alias("place"))
     some = scratch_table(members.where("key % 16 = 0").join(spread, "node"))
-    joined, turn = None, 0
-    while turn < ROUNDS:
-        order = F.xxhash64("node", F.lit(turn)) if turn else F.col("shared")
-        placed = some.select("key", "node", order.alias("place"))
-        placed = placed.withColumn("component", F.col("node")) if joined is None else placed.join(joined, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        first = placed.groupBy("key").agg(F.max(F.struct("place", "node", "component")).alias("first"))
-        pairs = placed.join(first, "key").where("component <> first.component").select(
-            F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.place").alias("place")).distinct()
-        pairs = (pairs.join(nodes.alias("x"), F.expr("a = x.node")).join(nodes.alias("y"), F.expr("b = y.node"))
-                 .where(near("x", "y")).groupBy("b").agg(F.max(F.struct("place", "a"))["a"].alias("a")).select("a", "b"))
-        found = scratch_table(_compared(pairs, nodes, docs, id_col, text_col, percent))
-        if joined is not None and found.isEmpty():
+    first = some.groupBy("key").agg(F.max(F.struct("place", "node")).alias("first"))
+    joined = scratch_table(connected_components(compared(some.join(first, "key").where("node <> first.node").select(
+        F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.place").alias("place"))), "a", "b"))
+
+    # In each block that is still apart, texts outside its largest component meet one text of that.
+    open_ = apart(members, joined)
+    for turn in range(1, ROUNDS):
+        groups = open_.groupBy("key", "component").agg(
+            F.count(F.lit(1)).alias("place"), F.max(F.struct(F.xxhash64("node", "key", F.lit(turn)), "node"))["node"].alias("node"))
+        first = groups.groupBy("key").agg(F.max(F.struct("place", "component", "node")).alias("first"))
+        found = compared(open_.join(first, "key").where("component <> first.component").select(
+            F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.place").alias("place")))
+        if found.isEmpty():
             break
-        joined = scratch_table(connected_components(found, "a", "b") if joined is None else joined_components(joined, found, "a", "b"))
-        turn += 1
-
-    # Blocks whose texts are still apart: every pair across components that the sketches allow.
-    labelled = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    open_ = scratch_table(labelled.join(apart.select("key"), "key", "left_semi").join(nodes, "node"))
-    rest = (open_.alias("x").join(open_.alias("y"), F.expr(
+        joined = scratch_table(joined_components(joined, found, "a", "b"))
+        open_ = apart(open_, joined)
+
+    # Every pair across components that the sketches allow.
+    left = scratch_table(open_.join(nodes, "node"))
+    rest = (left.alias("x").join(left.alias("y"), F.expr(
         f"x.key = y.key AND x.node < y.node AND x.component <> y.component AND {near('x', 'y')}"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     more = scratch_table(_compared(rest, nodes, docs, id_col, text_col, percent))

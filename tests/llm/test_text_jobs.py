@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from llm_rows import Writer
+from surveyforge.llm import jaccard_join
 from surveyforge.llm.jaccard_join import jaccard_components, without_near_duplicates
 from surveyforge.llm.mixing import leaf_budgets, mix
 from surveyforge.llm.packing import pack, word_tokenizer
@@ -60,6 +61,24 @@ def test_components_match_comparing_all_pairs(spark, rows):
     assert Counter(bool(shingles(r.text)) for r in left)[True] == len({g for g, s in zip(group, sets, strict=True) if s})
 
 
+def test_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    size, rows = 60, []
+    for i in range(8 * size):  # made-up copies of eight texts, each with one other word
+        words = [f"g{i // size}w{k}" for k in range(60)]
+        words[7 * i % 60] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    compared, inner = [], jaccard_join._compared
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return inner(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counted)
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id // size * size for r in found)
+    assert sum(compared) < 2 * len(rows), compared
+
+
 def test_passages_are_found_and_cut(spark):
     w = Writer(2)
     passage, changed, short = w.text(60), w.text(90), w.text(30)
