@@ -16,7 +16,7 @@ from surveyforge.llm.packing import pack, word_tokenizer
 from surveyforge.llm.passages import repeated_passages, without_passages
 from surveyforge.llm.queries import SOURCE_TREE, SOURCE_WEIGHTS
 from surveyforge.llm.toxicity import toxicity_scores
-from surveyforge.session import read_table, scratch_table
+from surveyforge.session import drop_scratch, read_table, scratch_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -59,5 +59,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the documents of ``tables_dir`` after all stages."""
     docs = read_table(spark, tables_dir, "documents")
     for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, tables_dir))
+        last, docs = docs, scratch_table(stage(spark, docs, tables_dir))
+        drop_scratch(last)
     return docs

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from surveyforge.llm.rows import packed
 from surveyforge.llm.words import mix, shingle_sets
 from surveyforge.operators.components import connected_components, joined_components
-from surveyforge.session import scratch_table, shuffle_partitions
+from surveyforge.session import drop_scratch, scratch_table, shuffle_partitions
 
 SKETCH_LONGS = 16
 #: Rounds in which each text is compared with one other before the remaining pairs are.
@@ -221,6 +221,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # In each block that is still apart, texts outside its largest component meet one text of that.
     open_ = apart(members, joined)
+    drop_scratch(members, some)
     for turn in range(1, ROUNDS):
         groups = open_.groupBy("key", "component").agg(
             F.count(F.lit(1)).alias("place"), F.max(F.struct(F.xxhash64("node", "key", F.lit(turn)), "node"))["node"].alias("node"))
@@ -230,7 +231,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if found.isEmpty():
             break
         joined = scratch_table(joined_components(joined, found, "a", "b"))
-        open_ = apart(open_, joined)
+        last, open_ = open_, apart(open_, joined)
+        drop_scratch(last)
 
     # Every pair across components that the sketches allow.
     left = scratch_table(open_.join(nodes, "node"))
@@ -238,6 +240,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         f"x.key = y.key AND x.node < y.node AND x.component <> y.component AND {near('x', 'y')}"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     more = scratch_table(_compared(rest, nodes, docs, id_col, text_col, percent))
+    drop_scratch(open_, left, nodes)
     if not more.isEmpty():
         joined = joined_components(joined, more, "a", "b")
 

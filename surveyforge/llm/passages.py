@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from surveyforge.llm.rows import packed
 from surveyforge.llm.words import SHINGLE, sequence_hashes, slices, text_buffer, word_hashes
-from surveyforge.session import scratch_table, shuffle_partitions
+from surveyforge.session import drop_scratch, scratch_table, shuffle_partitions
 
 WINDOW = 20
 GAP_COST = 0.05
@@ -312,14 +312,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return found.join(first, key).select("node", F.col("first.node").alias("ref"), "at", F.col("first.at").alias("there"))
 
     shared = scratch_table(with_first(seeds, "seed").distinct())
+    ids = scratch_table(told.where("seed IS NULL").select("node", "id", F.col("at").cast("long").alias("words"), "chars").distinct())
+    drop_scratch(told)
     matches = shared.where("node <> ref").repartition(parts, "node").sortWithinPartitions("node", "ref", "at", "there")
     places = shared.groupBy("node").agg(F.collect_set("at").alias("seeds"))
     least_id = F.min(F.struct(F.col("id").isNull().alias("last"), "id"))["id"]
     whole = scratch_table(texts.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node")
                           .agg(F.first("text").alias("text"), least_id.alias("id")).join(places, "node"))
-    runs = (with_first(scratch_table(_runs(whole, min_words)), "run").where("node <> ref")
+    every_run = scratch_table(_runs(whole, min_words))
+    runs = (with_first(every_run, "run").where("node <> ref")
             .repartition(parts, "node").sortWithinPartitions("node", "ref", F.col("there") - F.col("at"), "at"))
     chains = scratch_table(_chains(matches).union(_run_chains(runs, min_words)))
+    drop_scratch(shared, every_run)
     whole = whole.select("node", "text")
 
     # The words of the earlier text around each chain, then those of the text itself.
@@ -354,7 +358,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     around = _beside_texts(chains, whole, "ref", "node", _shares(chains, "ref"), near, "node long, ref long, at array<int>, there array<int>, other binary")
     spans = _beside_texts(around, whole, "node", "ref", _shares(chains, "node"), compare, "node long, ref long, start long, end long, words long")
-    ids = told.where("seed IS NULL").select("node", "id", F.col("at").cast("long").alias("words"), "chars").distinct()
     least = ids.groupBy("node").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("rows"))
     owner = least.select(F.col("node").alias("ref"), F.col("least").alias("first_doc"))
     parts_of = spans.join(owner, "ref").join(least.select("node", F.col("least").alias("doc")), "node").select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from surveyforge.session import scratch_table
+from surveyforge.session import drop_scratch, scratch_table
 
 
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -27,7 +27,9 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     links = ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     links, before = _settled(links)
     while True:
-        links, after = _settled(_small_star(_large_star(links)))
+        last = links
+        links, after = _settled(_small_star(_large_star(last)))
+        drop_scratch(last)
         if after == before:
             break
         before = after

@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from surveyforge.llm.packing import pack, word_tokenizer
 from surveyforge.llm.passages import repeated_passages, without_passages
 from surveyforge.llm.sharding import assign_shards
 from surveyforge.llm.toxicity import ClassModels, count_sequences, sequences, toxicity_scores, unpacked
+from surveyforge.session import checkpoint_root, drop_scratch, scratch_table
 
 DOCS = "doc_id long, text string, source string, component long"
 
@@ -118,6 +121,26 @@ def test_passages_shuffle_each_text_once_per_comparison(spark):
     assert [(r.doc, r.first_doc, r.start, r.words) for r in found.collect()] == [(2, 1, 0, 70)]
 
 
+@pytest.mark.parametrize("job", [repeated_passages, without_near_duplicates])
+def test_large_scratch_tables_go_before_the_result_is_read(spark, job):
+    w = Writer()
+    shared = w.text(80)
+    docs = spark.createDataFrame([(i, f"{w.text(60)} {shared} {w.text(60)}" if i % 2 else shared) for i in range(20)], "doc_id long, text string")
+    folder = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(folder.glob("table-*"))
+    found = job(docs)
+    left = {c for table in set(folder.glob("table-*")) - before for c in spark.read.parquet(str(table)).columns}
+    assert left and not left & {"seed", "run", "key"}
+    assert found.count() > 0
+
+
+def test_only_scratch_tables_are_dropped(spark, scratch_dir):
+    spark.range(3).write.parquet(f"{scratch_dir}/own")
+    own = spark.read.parquet(f"{scratch_dir}/own")
+    drop_scratch(own, scratch_table(own))
+    assert own.count() == 3
+
+
 def test_packing_round_trip(spark):
     w = Writer(3)
     texts = ["", None, "Don't stop... 3.5% of ΣΑΣ, İstanbul! <|endoftext|>", "\x1c a b ,. ..", w.text(9000), *(w.text(n) for n in range(1, 900, 9))]
