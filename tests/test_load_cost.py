@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
-from test_small_cases import BASE, content, mapping, wide
+from test_small_cases import BASE, RUN2, content, mapping, wide
 
 from surveyforge import state
+from surveyforge.plans import survey_load
 from surveyforge.plans.corrections import merge_titles
-from surveyforge.plans.survey_load import load_state, unseen_by_upload
+from surveyforge.plans.survey_load import load_state, unseen_by_upload, upload_gate
 from surveyforge.queries import marts as qm
 from surveyforge.session import scratch_table
 
@@ -29,6 +31,22 @@ def test_uploads_are_compared_by_response_not_by_answer(spark):
     assert sum(r.new_experiences for r in found.collect()) == 3
 
 
+@pytest.mark.parametrize("later", [[]])
+def test_responses_are_combined_whole_not_by_question(spark, monkeypatch, later):
+    plans = []
+    monkeypatch.setattr(survey_load, "scratch_table", lambda df: plans.append(plan(df)) or scratch_table(df))
+    loaded = load_state(wide(spark, BASE + later), content(spark))
+    assert plans and all(p.count("min(") < 3 for p in plans)
+    assert loaded.given.count() == 3
+
+
+def test_only_questions_with_several_answers_are_conflicts(spark):
+    said = [("Agree", None), ("Disagree", "Agree"), ("Agree", None)]
+    lines = [("R9", "2024-05-03T08:00:00Z", "Gamma", "Wave 1", *a, *[None] * 6, RUN2) for a in said]
+    gate = {r.run_ts: r for r in upload_gate(wide(spark, BASE + lines)).collect()}[RUN2]
+    assert (gate.lines, gate.bad_times, gate.conflicts, gate.accepted) == (3, 0, 1, False)
+
+
 def test_respondent_sketches_grow_with_their_title(spark, scratch_dir):
     wide(spark, BASE).write.parquet(f"{scratch_dir}/survey_export.parquet")
     content(spark).write.parquet(f"{scratch_dir}/content.parquet")
