@@ -31,7 +31,7 @@ def test_uploads_are_compared_by_response_not_by_answer(spark):
     assert sum(r.new_experiences for r in found.collect()) == 3
 
 
-@pytest.mark.parametrize("later", [[]])
+@pytest.mark.parametrize("later", [[], [(*r[:4], "Disagree", *r[5:-1], RUN2) for r in BASE]])
 def test_responses_are_combined_whole_not_by_question(spark, monkeypatch, later):
     plans = []
     monkeypatch.setattr(survey_load, "scratch_table", lambda df: plans.append(plan(df)) or scratch_table(df))
